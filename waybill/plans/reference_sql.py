@@ -1,0 +1,212 @@
+"""DuckDB statements that state what the trip jobs return, used to test them.
+
+Each constant computes one result from the landed tables registered as views
+under their own names (``trip_log``, ``trip_daily_prior``,
+``trip_upload_lines``). They restate the cleaning rules independently of the
+Spark code: DuckDB's regex engine and decimal casts differ from Spark's, so
+the patterns are anchored explicitly, ``trim`` names the space it strips and
+the mean is rounded with exact integer arithmetic.
+"""
+
+from __future__ import annotations
+
+# Cleaned trips: hour padded, labels trimmed of U+0020, distance at one
+# decimal (plain numbers only), and the day of a valid MM-dd-yyyy HH:mm start.
+CLEANED_TRIPS_CTE = r"""
+WITH padded AS (
+  SELECT *,
+    regexp_replace(DATA_INICIO, ' ([0-9]):', ' 0\1:', 'g') AS start_padded,
+    regexp_replace(DISTANCIA, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS distance_text
+  FROM trip_log
+),
+cleaned AS (
+  SELECT
+    start_padded AS DATA_INICIO,
+    trim(CATEGORIA, ' ') AS CATEGORIA,
+    LOCAL_INICIO,
+    LOCAL_FIM,
+    trim(PROPOSITO, ' ') AS PROPOSITO,
+    CASE WHEN regexp_full_match(distance_text, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+      THEN TRY_CAST(distance_text AS DECIMAL(10,1)) END AS DISTANCIA,
+    CASE WHEN regexp_full_match(start_padded,
+        '(0[1-9]|1[0-2])-[0-9]{2}-[0-9]{4} ([01][0-9]|2[0-3]):[0-5][0-9]')
+      THEN CAST(try_strptime(substr(start_padded, 1, 10), '%m-%d-%Y') AS DATE) END AS DT_REFE,
+    DATA_INICIO AS start_raw,
+    DISTANCIA AS distance_raw,
+    CARGA_EM,
+    ARQUIVO
+  FROM padded
+)
+"""
+
+# The eight measures of a day over ``cleaned`` (mean: half away from zero to
+# five decimals, then to one, in integers).
+_DAILY_MEASURES = """
+  CAST(count(*) AS INT) AS QT_CORR,
+  CAST(count(*) FILTER (WHERE CATEGORIA = 'Negocio') AS INT) AS QT_CORR_NEG,
+  CAST(count(*) FILTER (WHERE CATEGORIA = 'Pessoal') AS INT) AS QT_CORR_PES,
+  max(DISTANCIA) AS VL_MAX_DIST,
+  min(DISTANCIA) AS VL_MIN_DIST,
+  CAST(sign(sum(DISTANCIA)) * (((abs(CAST(sum(DISTANCIA) * 10 AS HUGEINT)) * 20000
+      + count(DISTANCIA)) // (2 * nullif(count(DISTANCIA), 0)) + 5000) // 10000) * 0.1
+    AS DECIMAL(10,1)) AS VL_AVG_DIST,
+  CAST(count(*) FILTER (WHERE PROPOSITO = 'Reunião') AS INT) AS QT_CORR_REUNI,
+  CAST(count(*) FILTER (WHERE PROPOSITO <> 'Reunião') AS INT) AS QT_CORR_NAO_REUNI
+"""
+
+DAILY_SUMMARY_SQL = (
+    CLEANED_TRIPS_CTE + "SELECT DT_REFE," + _DAILY_MEASURES + "FROM cleaned GROUP BY DT_REFE"
+)
+
+TRIPS_SCAN_SQL = """
+SELECT DATA_INICIO, CATEGORIA, LOCAL_INICIO, LOCAL_FIM, PROPOSITO, DISTANCIA FROM trip_log
+"""
+
+PADDED_STARTS_SQL = CLEANED_TRIPS_CTE + """
+SELECT start_raw, DATA_INICIO AS start_padded FROM cleaned
+"""
+
+PARSED_DISTANCES_SQL = CLEANED_TRIPS_CTE + """
+SELECT distance_raw, DISTANCIA AS distance FROM cleaned
+"""
+
+TRIMMED_LABELS_SQL = """
+SELECT CATEGORIA AS category_raw, trim(CATEGORIA, ' ') AS category,
+       PROPOSITO AS purpose_raw, trim(PROPOSITO, ' ') AS purpose
+FROM trip_log
+"""
+
+REFERENCE_DAYS_SQL = CLEANED_TRIPS_CTE + """
+SELECT start_raw, DT_REFE FROM cleaned
+"""
+
+CLEANED_TRIPS_SQL = CLEANED_TRIPS_CTE + """
+SELECT DATA_INICIO, CATEGORIA, LOCAL_INICIO, LOCAL_FIM, PROPOSITO, DISTANCIA, DT_REFE FROM cleaned
+"""
+
+BAD_VALUES_SQL = CLEANED_TRIPS_CTE + """
+SELECT start_raw AS DATA_INICIO, distance_raw AS DISTANCIA, ARQUIVO, CARGA_EM,
+       (start_raw IS NOT NULL AND DT_REFE IS NULL) AS bad_start,
+       (distance_raw IS NOT NULL AND DISTANCIA IS NULL) AS bad_distance
+FROM cleaned
+WHERE (start_raw IS NOT NULL AND DT_REFE IS NULL) OR (distance_raw IS NOT NULL AND DISTANCIA IS NULL)
+"""
+
+DAILY_TRIP_COUNT_SQL = CLEANED_TRIPS_CTE + """
+SELECT DT_REFE, CAST(count(*) AS INT) AS QT_CORR FROM cleaned GROUP BY DT_REFE
+"""
+
+DAILY_CATEGORY_COUNTS_SQL = (
+    "SELECT DT_REFE, QT_CORR_NEG, QT_CORR_PES FROM (" + DAILY_SUMMARY_SQL + ")"
+)
+
+DAILY_DISTANCE_STATS_SQL = (
+    "SELECT DT_REFE, VL_MAX_DIST, VL_MIN_DIST, VL_AVG_DIST FROM (" + DAILY_SUMMARY_SQL + ")"
+)
+
+DAILY_PURPOSE_COUNTS_SQL = (
+    "SELECT DT_REFE, QT_CORR_REUNI, QT_CORR_NAO_REUNI FROM (" + DAILY_SUMMARY_SQL + ")"
+)
+
+DAILY_TOTALS_SQL = """
+SELECT
+  CAST(count(DT_REFE) AS BIGINT) AS days,
+  CAST(coalesce(sum(QT_CORR) FILTER (WHERE DT_REFE IS NULL), 0) AS BIGINT) AS null_day_trips,
+  CAST(coalesce(sum(QT_CORR), 0) AS BIGINT) AS qt_corr,
+  CAST(coalesce(sum(QT_CORR_NEG), 0) AS BIGINT) AS qt_corr_neg,
+  CAST(coalesce(sum(QT_CORR_PES), 0) AS BIGINT) AS qt_corr_pes,
+  CAST(coalesce(sum(QT_CORR_REUNI), 0) AS BIGINT) AS qt_corr_reuni,
+  CAST(coalesce(sum(QT_CORR_NAO_REUNI), 0) AS BIGINT) AS qt_corr_nao_reuni
+FROM (""" + DAILY_SUMMARY_SQL + ")"
+
+QUALITY_BY_FILE_SQL = CLEANED_TRIPS_CTE + """,
+distinct_rows AS (
+  SELECT ARQUIVO, count(*) AS n FROM (SELECT DISTINCT * FROM trip_log) GROUP BY ARQUIVO
+)
+SELECT c.ARQUIVO,
+  CAST(count(*) AS BIGINT) AS trips,
+  CAST(count(*) FILTER (WHERE start_raw IS NULL) AS BIGINT) AS missing_start,
+  CAST(count(*) FILTER (WHERE start_raw IS NOT NULL AND DT_REFE IS NULL) AS BIGINT) AS bad_start,
+  CAST(count(*) FILTER (WHERE distance_raw IS NULL) AS BIGINT) AS missing_distance,
+  CAST(count(*) FILTER (WHERE distance_raw IS NOT NULL AND DISTANCIA IS NULL) AS BIGINT)
+    AS bad_distance,
+  CAST(count(*) - any_value(d.n) AS BIGINT) AS repeat_rows
+FROM cleaned c JOIN distinct_rows d ON c.ARQUIVO IS NOT DISTINCT FROM d.ARQUIVO
+GROUP BY c.ARQUIVO
+"""
+
+CATEGORY_VARIANTS_SQL = """
+SELECT CATEGORIA, trim(CATEGORIA, ' ') AS cleaned, CAST(count(*) AS BIGINT) AS trips,
+  CASE trim(CATEGORIA, ' ') WHEN 'Negocio' THEN 'Negocio' WHEN 'Pessoal' THEN 'Pessoal' END
+    AS counted_as
+FROM trip_log GROUP BY CATEGORIA
+"""
+
+PURPOSE_VARIANTS_SQL = """
+SELECT PROPOSITO, trim(PROPOSITO, ' ') AS cleaned, CAST(count(*) AS BIGINT) AS trips,
+  CASE WHEN trim(PROPOSITO, ' ') = 'Reunião' THEN 'meeting'
+       WHEN PROPOSITO IS NOT NULL THEN 'other' END AS counted_as
+FROM trip_log GROUP BY PROPOSITO
+"""
+
+LANDING_LATENESS_SQL = CLEANED_TRIPS_CTE + """,
+late AS (
+  SELECT DT_REFE, CAST(timezone('UTC', CARGA_EM) AS DATE) - DT_REFE AS lateness
+  FROM cleaned WHERE DT_REFE IS NOT NULL
+)
+SELECT DT_REFE, CAST(count(*) AS BIGINT) AS trips, CAST(max(lateness) AS INT) AS max_lateness_days,
+  CAST(count(*) FILTER (WHERE lateness > 7) AS BIGINT) AS late_7d,
+  CAST(count(*) FILTER (WHERE lateness > 30) AS BIGINT) AS late_30d
+FROM late GROUP BY DT_REFE
+"""
+
+PUBLISH_DIFF_SQL = "WITH fresh AS (" + DAILY_SUMMARY_SQL + """)
+SELECT coalesce(p.DT_REFE, f.DT_REFE) AS DT_REFE,
+  CASE WHEN p.QT_CORR IS NULL THEN 'added'
+       WHEN f.QT_CORR IS NULL THEN 'removed'
+       WHEN p.QT_CORR IS NOT DISTINCT FROM f.QT_CORR
+        AND p.QT_CORR_NEG IS NOT DISTINCT FROM f.QT_CORR_NEG
+        AND p.QT_CORR_PES IS NOT DISTINCT FROM f.QT_CORR_PES
+        AND p.VL_MAX_DIST IS NOT DISTINCT FROM f.VL_MAX_DIST
+        AND p.VL_MIN_DIST IS NOT DISTINCT FROM f.VL_MIN_DIST
+        AND p.VL_AVG_DIST IS NOT DISTINCT FROM f.VL_AVG_DIST
+        AND p.QT_CORR_REUNI IS NOT DISTINCT FROM f.QT_CORR_REUNI
+        AND p.QT_CORR_NAO_REUNI IS NOT DISTINCT FROM f.QT_CORR_NAO_REUNI THEN 'same'
+       ELSE 'changed' END AS status,
+  p.QT_CORR AS prior_qt_corr,
+  f.QT_CORR AS fresh_qt_corr
+FROM trip_daily_prior p FULL OUTER JOIN fresh f ON p.DT_REFE IS NOT DISTINCT FROM f.DT_REFE
+"""
+
+# Upsert of the fresh summary into the prior curated rows, by day.
+MERGED_DAYS_SQL = "WITH fresh AS (" + DAILY_SUMMARY_SQL + """)
+SELECT * FROM trip_daily_prior p
+WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.DT_REFE IS NOT DISTINCT FROM p.DT_REFE)
+UNION ALL SELECT * FROM fresh
+"""
+
+# Days touched by trips landed on or after 2025-07-01 00:00 UTC, recomputed
+# from all their trips and upserted into the prior curated rows.
+TOUCHED_DAYS_REFRESH_SQL = "WITH fresh_all AS (" + DAILY_SUMMARY_SQL + """),
+touched AS (
+  SELECT DISTINCT DT_REFE FROM (""" + CLEANED_TRIPS_CTE + """
+    SELECT DT_REFE FROM cleaned WHERE CARGA_EM >= TIMESTAMPTZ '2025-07-01 00:00:00+00')
+),
+fresh AS (
+  SELECT * FROM fresh_all f
+  WHERE EXISTS (SELECT 1 FROM touched t WHERE t.DT_REFE IS NOT DISTINCT FROM f.DT_REFE)
+)
+SELECT * FROM trip_daily_prior p
+WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.DT_REFE IS NOT DISTINCT FROM p.DT_REFE)
+UNION ALL SELECT * FROM fresh
+"""
+
+# The days published by the second publish of the overwrite check.
+RECENT_DAYS_SQL = "SELECT * FROM (" + DAILY_SUMMARY_SQL + ") WHERE DT_REFE >= DATE '2025-01-01'"
+
+PRIOR_DAILY_SQL = "SELECT * FROM trip_daily_prior"
+
+CURATED_LISTING_SQL = """
+SELECT * FROM (VALUES ('silver_layer', 'info_corridas_do_dia', false))
+  AS t(namespace, table_name, is_temporary)
+"""
