@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.operators import clean, reports, summary
+from waybill.operators import clean, reports, summary, uploads
 from waybill.operators.conform import conform_types
-from waybill.plans import refresh
+from waybill.plans import ingest, refresh
 from waybill.schemas import CURATED_LAYER, DAILY_COLUMNS, DAILY_SCHEMA, DAILY_TABLE
 from waybill.sources.files import read_parquet
 from waybill.sources.tables import describe_columns, list_layer_tables
@@ -137,3 +137,25 @@ def daily_table_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job, then list the tables of the curated layer."""
     refresh.refresh_daily(spark, trip_log(spark, data_dir))
     return list_layer_tables(spark, CURATED_LAYER)
+
+
+# Landing of uploaded files.
+
+
+def trips_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the uploads as the raw trip table and its quarantine; the raw table read back."""
+    return ingest.land_uploads(spark, upload_lines(spark, data_dir))
+
+
+def trips_ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploaded lines that can't be trip records, with the reason."""
+    return uploads.rejected_rows(uploads.classify_lines(upload_lines(spark, data_dir)))
+
+
+def uploads_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.upload_report(upload_lines(spark, data_dir))
+
+
+def uploads_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From uploaded files to the curated table: land, summarize, publish, read back."""
+    return ingest.refresh_from_uploads(spark, upload_lines(spark, data_dir))

@@ -210,3 +210,111 @@ CURATED_LISTING_SQL = """
 SELECT * FROM (VALUES ('silver_layer', 'info_corridas_do_dia', false))
   AS t(namespace, table_name, is_temporary)
 """
+
+
+# Uploaded lines, each classified as header, empty, record or reject.
+# A field value drops its quotes and undoubles "" inside; empty unquoted is NULL.
+def _field_value(field: str) -> str:
+    return (
+        f"CASE WHEN starts_with({field}, '\"') "
+        f"THEN replace(substr({field}, 2, length({field}) - 2), '\"\"', '\"') "
+        f"WHEN {field} = '' THEN NULL ELSE {field} END"
+    )
+
+
+_CSV_FIELD = '"[^"]*(?:""[^"]*)*"|[^,"][^,]*|'
+
+UPLOAD_LINES_CTE = (
+    r"""
+WITH base AS (
+  SELECT upload_id, line_no, file_name, uploaded_at, line,
+    regexp_replace(line, '\r$', '') AS text
+  FROM trip_upload_lines
+),
+headers AS (
+  SELECT upload_id,
+    list_transform(
+      regexp_extract_all(',' || regexp_replace(text, '^\x{FEFF}', ''), ',("""
+    + _CSV_FIELD
+    + """)', 1),
+      lambda f: upper("""
+    + _field_value("f")
+    + """)) AS names
+  FROM base WHERE line_no = 1
+),
+kinds AS (
+  SELECT b.*, h.names,
+    regexp_full_match(',' || b.text, '(,("""
+    + _CSV_FIELD
+    + """))+') AS quoted_ok,
+    regexp_extract_all(',' || b.text, ',("""
+    + _CSV_FIELD
+    + """)', 1) AS fields
+  FROM base b LEFT JOIN headers h USING (upload_id)
+),
+classified AS (
+  SELECT *,
+    CASE WHEN line_no = 1 THEN 'header'
+         WHEN text = '' THEN 'empty'
+         WHEN NOT quoted_ok OR names IS NULL OR len(fields) <> len(names) THEN 'reject'
+         ELSE 'record' END AS kind,
+    CASE WHEN line_no = 1 OR text = '' THEN NULL
+         WHEN NOT quoted_ok THEN 'bad_quote'
+         WHEN names IS NULL THEN 'no_header'
+         WHEN len(fields) <> len(names) THEN 'field_count' END AS reason
+  FROM kinds
+)
+"""
+)
+
+LANDED_UPLOADS_SQL = (
+    UPLOAD_LINES_CTE
+    + "SELECT upload_id, line_no, "
+    + ", ".join(
+        _field_value(f"fields[list_position(names, '{c}')]") + f" AS {c}"
+        for c in [
+            "DATA_INICIO",
+            "DATA_FIM",
+            "CATEGORIA",
+            "LOCAL_INICIO",
+            "LOCAL_FIM",
+            "DISTANCIA",
+            "PROPOSITO",
+        ]
+    )
+    + " FROM classified WHERE kind = 'record'"
+)
+
+UPLOAD_REJECTS_SQL = (
+    UPLOAD_LINES_CTE
+    + "SELECT upload_id, line_no, reason, text AS line FROM classified WHERE kind = 'reject'"
+)
+
+UPLOAD_REPORT_SQL = (
+    UPLOAD_LINES_CTE
+    + """,
+per_upload AS (
+  SELECT upload_id, min(file_name) AS file_name, min(uploaded_at) AS uploaded_at,
+    CAST(count(*) AS BIGINT) AS lines,
+    CAST(count(*) FILTER (WHERE kind = 'record') AS BIGINT) AS records,
+    CAST(count(*) FILTER (WHERE kind = 'reject') AS BIGINT) AS rejects,
+    CAST(count(*) FILTER (WHERE kind = 'empty') AS BIGINT) AS empty_lines,
+    list(struct_pack(n := line_no, l := line) ORDER BY line_no) AS content
+  FROM classified GROUP BY upload_id
+)
+SELECT upload_id, file_name, uploaded_at, lines, records, rejects, empty_lines,
+  CASE WHEN first_value(upload_id) OVER w <> upload_id THEN first_value(upload_id) OVER w END
+    AS repeat_of
+FROM per_upload
+WINDOW w AS (PARTITION BY file_name, content ORDER BY uploaded_at, upload_id)
+"""
+)
+
+# The daily summary of the landed upload records.
+UPLOADS_DAILY_SQL = (
+    "WITH trip_log AS (SELECT *, CAST(NULL AS TIMESTAMPTZ) AS CARGA_EM, "
+    + "CAST(NULL AS VARCHAR) AS ARQUIVO FROM ("
+    + LANDED_UPLOADS_SQL
+    + "))"
+    + DAILY_SUMMARY_SQL.replace("WITH padded AS", ", padded AS", 1)
+)
