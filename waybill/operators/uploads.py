@@ -68,16 +68,22 @@ def field_value(field: Column) -> Column:
     )
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    """Per upload: the position of each trip column in its header and the header's width."""
-    text = F.regexp_replace(line_text(F.col("line")), "^\ufeff", "")
+def header_layout(header_line: Column) -> list[Column]:
+    """From a header line: its width and the 1-based position of each trip column (0 if absent).
+
+    The names are compared case-insensitively; a leading byte-order mark and a
+    final carriage return are ignored.
+    """
+    text = F.regexp_replace(line_text(header_line), "^\ufeff", "")
     names = F.transform(raw_fields(text), lambda f: F.upper(field_value(f)))
-    named = lines.where(F.col("line_no") == 1).select("upload_id", names.alias("_names"))
-    return named.select(
-        "upload_id",
-        F.size("_names").alias("_width"),
-        *[F.array_position("_names", F.lit(c)).cast("int").alias(f"_pos_{c}") for c in UPLOAD_COLUMNS],
-    )
+    return [F.size(names).alias("_width")] + [
+        F.array_position(names, F.lit(c)).cast("int").alias(f"_pos_{c}") for c in UPLOAD_COLUMNS
+    ]
+
+
+def _headers(lines: DataFrame) -> DataFrame:
+    """Per upload: the layout of its header (line 1)."""
+    return lines.where(F.col("line_no") == 1).select("upload_id", *header_layout(F.col("line")))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -86,6 +92,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     Output: ``upload_id, line_no, file_name, uploaded_at, line, text, kind,
     reason`` and the seven trip columns (set for records only). ``text`` is
     the line without a final carriage return; ``reason`` is set for rejects.
+
+    Each record finds its header by a join on ``upload_id``, unless the input
+    already carries its upload's header line in a ``header_line`` column (as
+    the streaming landing does).
     """
     base = lines.select(
         "upload_id",
@@ -94,8 +104,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "uploaded_at",
         "line",
         line_text(F.col("line")).alias("text"),
+        *(["header_line"] if "header_line" in lines.columns else []),
     )
-    joined = base.join(_headers(lines), on="upload_id", how="left")
+    if "header_line" in lines.columns:
+        joined = base.select("*", *header_layout(F.col("header_line")))
+    else:
+        joined = base.join(_headers(lines), on="upload_id", how="left")
     text = F.col("text")
     fields = raw_fields(text)
     header = F.col("line_no") == 1
