@@ -68,8 +68,11 @@ def ensure_table(
         return False
     columns = ", ".join(_ddl_column(f) for f in schema.fields)
     location = new_snapshot_path(spark, table)
+    # Data files may sit in nested folders (one per streaming batch); read them
+    # all, and never infer partition columns from folder names.
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING {provider} LOCATION '{location}'"
+        f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING {provider} "
+        f"OPTIONS (recursiveFileLookup 'true') LOCATION '{location}'"
     )
     return True
 

@@ -106,7 +106,7 @@ def start_upload_stream(
     """Land a stream of uploaded lines into the raw table and its quarantine.
 
     The tables are pointed at ``<output_root>/records`` and
-    ``<output_root>/rejects``; each micro-batch adds a ``batch=<id>`` folder
+    ``<output_root>/rejects``; each micro-batch adds a ``batch-<id>`` folder
     under both.
     """
     ensure_layers(spark, RAW_LAYER)
@@ -121,10 +121,10 @@ def start_upload_stream(
         classified = classify_lines(batch).persist()
         try:
             landed_rows(classified).write.mode("overwrite").parquet(
-                f"{records_root}/batch={batch_id}"
+                f"{records_root}/batch-{batch_id}"
             )
             rejected_rows(classified).write.mode("overwrite").parquet(
-                f"{rejects_root}/batch={batch_id}"
+                f"{rejects_root}/batch-{batch_id}"
             )
         finally:
             classified.unpersist()
