@@ -13,23 +13,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from waybill.schemas import DAY_FORMAT, DISTANCE_TYPE
+from waybill.schemas import DISTANCE_TYPE
 
 # A space, one ASCII digit and a colon: a start whose hour lacks its zero.
 _ONE_DIGIT_HOUR = r" ([0-9]):"
 
-# A whole start text in the layout MM-dd-yyyy HH:mm, with the month, hour and
-# minute in range. The day of the month is checked against the calendar by the
-# date parser.
-_START_TEXT = r"^(0[1-9]|1[0-2])-[0-9]{2}-[0-9]{4} ([01][0-9]|2[0-3]):[0-5][0-9]\z"
+# A whole start text MM-dd-yyyy H:mm or MM-dd-yyyy HH:mm, with the month, hour
+# and minute in range. Padding the hour only ever touches the one space of such
+# a text, so this is exactly "the padded text is MM-dd-yyyy HH:mm". The day of
+# the month is checked against the calendar separately.
+_START_TEXT = r"^(0[1-9]|1[0-2])-[0-9]{2}-[0-9]{4} ([0-9]|[01][0-9]|2[0-3]):[0-5][0-9]\z"
 
 # A readable number: optional sign, ASCII digits with an optional point (at
-# least one digit), optional exponent.
-_NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-
-# Leading or trailing characters up to U+0020 (spaces, tabs, line breaks and
-# other control characters).
-_OUTER_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+# least one digit), optional exponent, with any characters up to U+0020
+# (spaces, tabs, line breaks, other controls) around it. Spark's cast ignores
+# exactly those outer characters.
+_NUMBER_TEXT = (
+    r"^[\x00-\x20]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[\x00-\x20]*\z"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -48,13 +49,19 @@ def pad_hour(start: Column | str) -> Column:
 def parse_day(start: Column | str) -> Column:
     """Day of a start text, or NULL when the text is not a valid start.
 
-    The hour is padded first. The whole padded text must then be exactly
-    ``MM-dd-yyyy HH:mm`` with a real calendar day (leap years included); no
-    time zone is involved because only the date part is parsed.
+    Once its hour is padded, the whole text must be exactly
+    ``MM-dd-yyyy HH:mm`` with a real calendar day (leap years included). The
+    date is built from its digits with integer arithmetic, so no time zone and
+    no pattern parser is involved.
     """
-    padded = pad_hour(start)
+    text = _col(start)
+    year = F.substring(text, 7, 4).try_cast("int")
+    month = F.substring(text, 1, 2).try_cast("int")
+    day = F.substring(text, 4, 2).try_cast("int")
+    first_of_month = F.make_date(year, month, F.lit(1))
+    in_month = (day >= 1) & (day <= F.dayofmonth(F.last_day(first_of_month)))
     return F.when(
-        padded.rlike(_START_TEXT), F.try_to_date(F.substring(padded, 1, 10), DAY_FORMAT)
+        text.rlike(_START_TEXT), F.when(in_month, F.date_add(first_of_month, day - 1))
     )
 
 
@@ -66,7 +73,7 @@ def parse_distance(distance: Column | str) -> Column:
     digits) is NULL, and so is a value that needs more than nine integer
     digits once rounded.
     """
-    text = F.regexp_replace(_col(distance), _OUTER_CONTROL, "")
+    text = _col(distance)
     return F.when(text.rlike(_NUMBER_TEXT), text.try_cast(DISTANCE_TYPE))
 
 

@@ -102,11 +102,3 @@ def bad_values(trips: DataFrame) -> DataFrame:
         is_bad_distance(DISTANCE).alias("bad_distance"),
     )
     return flagged.where(F.col("bad_start") | F.col("bad_distance"))
-
-
-def count_bad_rows(trips: DataFrame) -> int:
-    """Number of trips with an unreadable start or distance (one scan of two columns)."""
-    row = trips.select(
-        F.count_if(is_bad_start(START) | is_bad_distance(DISTANCE)).alias("bad")
-    ).first()
-    return int(row["bad"]) if row else 0

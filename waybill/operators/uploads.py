@@ -68,22 +68,26 @@ def field_value(field: Column) -> Column:
     )
 
 
-def header_layout(header_line: Column) -> list[Column]:
-    """From a header line: its width and the 1-based position of each trip column (0 if absent).
+def with_header_layout(frame: DataFrame, header_line: str) -> DataFrame:
+    """Add the width of a header line and the 1-based position of each trip column (0 if absent).
 
     The names are compared case-insensitively; a leading byte-order mark and a
-    final carriage return are ignored.
+    final carriage return are ignored. The header is split once, then looked up.
     """
-    text = F.regexp_replace(line_text(header_line), "^\ufeff", "")
+    text = F.regexp_replace(line_text(F.col(header_line)), "^\ufeff", "")
     names = F.transform(raw_fields(text), lambda f: F.upper(field_value(f)))
-    return [F.size(names).alias("_width")] + [
-        F.array_position(names, F.lit(c)).cast("int").alias(f"_pos_{c}") for c in UPLOAD_COLUMNS
-    ]
+    named = frame.select("*", names.alias("_names"))
+    return named.select(
+        *[c for c in frame.columns],
+        F.size("_names").alias("_width"),
+        *[F.array_position("_names", F.lit(c)).cast("int").alias(f"_pos_{c}") for c in UPLOAD_COLUMNS],
+    )
 
 
 def _headers(lines: DataFrame) -> DataFrame:
     """Per upload: the layout of its header (line 1)."""
-    return lines.where(F.col("line_no") == 1).select("upload_id", *header_layout(F.col("line")))
+    firsts = lines.where(F.col("line_no") == 1).select("upload_id", F.col("line").alias("_header"))
+    return with_header_layout(firsts, "_header").drop("_header")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -107,38 +111,33 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         *(["header_line"] if "header_line" in lines.columns else []),
     )
     if "header_line" in lines.columns:
-        joined = base.select("*", *header_layout(F.col("header_line")))
+        joined = with_header_layout(base, "header_line")
     else:
         joined = base.join(_headers(lines), on="upload_id", how="left")
+    # Each expensive expression (quote check, field split) is computed once per
+    # line in its own projection and then referred to by name.
     text = F.col("text")
-    fields = raw_fields(text)
+    parsed = joined.select(
+        "*",
+        well_quoted(text).alias("_quoted_ok"),
+        raw_fields(text).alias("_fields"),
+    )
     header = F.col("line_no") == 1
     empty = text == F.lit("")
-    quoted_ok = well_quoted(text)
     reason = (
         F.when(header | empty, F.lit(None).cast("string"))
-        .when(~quoted_ok, F.lit(BAD_QUOTE))
+        .when(~F.col("_quoted_ok"), F.lit(BAD_QUOTE))
         .when(F.col("_width").isNull(), F.lit(NO_HEADER))
-        .when(F.size(fields) != F.col("_width"), F.lit(FIELD_COUNT))
+        .when(F.size("_fields") != F.col("_width"), F.lit(FIELD_COUNT))
     )
+    with_reason = parsed.select("*", reason.alias("reason"))
     kind = (
         F.when(header, F.lit(KIND_HEADER))
         .when(empty, F.lit(KIND_EMPTY))
-        .when(reason.isNotNull(), F.lit(KIND_REJECT))
+        .when(F.col("reason").isNotNull(), F.lit(KIND_REJECT))
         .otherwise(F.lit(KIND_RECORD))
     )
-    classified = joined.select(
-        "upload_id",
-        "line_no",
-        "file_name",
-        "uploaded_at",
-        "line",
-        "text",
-        kind.alias("kind"),
-        reason.alias("reason"),
-        fields.alias("_fields"),
-        *[f"_pos_{c}" for c in UPLOAD_COLUMNS],
-    )
+    classified = with_reason.select("*", kind.alias("kind"))
     is_record = F.col("kind") == F.lit(KIND_RECORD)
     values = [
         F.when(is_record, field_value(F.try_element_at("_fields", F.col(f"_pos_{c}")))).alias(c)

@@ -35,9 +35,6 @@ BUSINESS = "Negocio"
 PERSONAL = "Pessoal"
 MEETING = "Reunião"
 
-# Formats of the start text: month first, two-digit hour after padding.
-START_FORMAT = "MM-dd-yyyy HH:mm"
-DAY_FORMAT = "MM-dd-yyyy"
 
 # Default catalog names of the two layers and their tables.
 RAW_LAYER = "bronze_layer"
