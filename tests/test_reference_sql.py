@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import as_bag, duck_rows
 from waybill.plans import from_files
-from waybill.plans import reference_sql as sql
+from waybill.plans import duckdb_sql as sql
 
 CASES = {
     "trips_scan": (from_files.trips_scan, sql.TRIPS_SCAN_SQL),

@@ -24,7 +24,7 @@ AT = dt.datetime(2025, 1, 2, 3, 4, 5)
 
 
 def parse_by_hand(line: str):
-    """Reference parser: fields of a CSV line, or None when its quoting is broken.
+    """Hand-written parser: fields of a CSV line, or None when its quoting is broken.
 
     A field that starts with a quote runs to the next undoubled quote, which
     must be followed by a comma or the end; other fields run to the next comma.

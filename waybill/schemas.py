@@ -1,8 +1,9 @@
 """Names, labels and table schemas shared by every job.
 
-The raw column names, the label values and the curated table's layout are the
-data contract of the trip logbook: upstream files use these names and
-downstream readers query these columns, so they are kept verbatim.
+The raw column names, the label values and the curated table's layout are
+what the trip files and the readers of the curated table rely on: upstream
+files use these names and downstream readers query these columns, so they are
+kept verbatim.
 """
 
 from __future__ import annotations
