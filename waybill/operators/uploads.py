@@ -85,8 +85,12 @@ def with_header_layout(frame: DataFrame, header_line: str) -> DataFrame:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    """Per upload: the layout of its header (line 1)."""
-    firsts = lines.where(F.col("line_no") == 1).select("upload_id", F.col("line").alias("_header"))
+    """Per upload: the layout of its header (line 1), one row per upload."""
+    firsts = (
+        lines.where(F.col("line_no") == 1)
+        .groupBy("upload_id")
+        .agg(F.min("line").alias("_header"))
+    )
     return with_header_layout(firsts, "_header").drop("_header")
 
 

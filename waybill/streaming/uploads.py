@@ -136,7 +136,6 @@ def start_upload_stream(
         .writeStream.outputMode("append")
         .foreachBatch(land_batch)
         .option("checkpointLocation", checkpoint_location)
-        .queryName("upload_landing_stream")
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
