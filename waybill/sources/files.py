@@ -7,6 +7,7 @@ cleaning rules, not the reader, decide what a value means.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -37,3 +38,36 @@ def read_trips(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFr
     if fmt == "csv":
         return read_csv_text(spark, source)
     return spark.read.format(fmt).load(source)
+
+
+def upload_lines_from_files(spark: SparkSession, path: str) -> DataFrame:
+    """Uploaded CSV files as lines: ``upload_id, line_no, file_name, uploaded_at, line``.
+
+    Each file is one upload: ``uploaded_at`` is its modification time and
+    ``upload_id`` a 64-bit hash of its path and that time, so sending the same
+    file again gives a new upload. Lines are split at line feeds (a carriage
+    return before it stays on the line, as the landing expects) and numbered
+    from 1; a final line feed ends the last line rather than starting an empty
+    one. A file is read whole by one task, as its header governs all its lines.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("value"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("uploaded_at"),
+    )
+    body = F.regexp_replace(F.col("value"), "\n\\z", "")
+    lines = F.when(F.col("value") == F.lit(""), F.array().cast("array<string>")).otherwise(
+        F.split(body, "\n")
+    )
+    return files.select(
+        F.xxhash64("file_name", "uploaded_at").alias("upload_id"),
+        "file_name",
+        "uploaded_at",
+        F.posexplode(lines).alias("pos", "line"),
+    ).select(
+        "upload_id",
+        (F.col("pos") + 1).cast("int").alias("line_no"),
+        "file_name",
+        "uploaded_at",
+        "line",
+    )

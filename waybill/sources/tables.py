@@ -77,6 +77,15 @@ def ensure_table(
     return True
 
 
+def drop_table(spark: SparkSession, table: str) -> None:
+    """Remove ``table`` from the catalog if it exists.
+
+    The tables made here are external (their data lives in snapshot folders),
+    so only the catalog entry goes; no data file is deleted.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
 def table_schema(spark: SparkSession, table: str) -> T.StructType:
     """The catalog schema of a table, comments included."""
     return spark.table(table).schema
