@@ -68,6 +68,8 @@ def ensure_table(
         return False
     columns = ", ".join(_ddl_column(f) for f in schema.fields)
     location = new_snapshot_path(spark, table)
+    # The first snapshot is an empty one, so the table's location always exists.
+    write_snapshot(spark.createDataFrame([], schema), location, provider)
     # Data files may sit in nested folders (one per streaming batch); read them
     # all, and never infer partition columns from folder names.
     spark.sql(
