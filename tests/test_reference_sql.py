@@ -28,6 +28,8 @@ CASES = {
     "purpose_variants": (from_files.purpose_variants, sql.PURPOSE_VARIANTS_SQL),
     "daily_landing_lateness": (from_files.daily_landing_lateness, sql.LANDING_LATENESS_SQL),
     "daily_publish_diff": (from_files.daily_publish_diff, sql.PUBLISH_DIFF_SQL),
+    "daily_route_counts": (from_files.daily_route_counts, sql.ROUTE_COUNTS_SQL),
+    "uploads_reject_reasons": (from_files.uploads_reject_reasons, sql.UPLOAD_REJECT_REASONS_SQL),
     "daily_table_listing": (from_files.daily_table_listing, sql.CURATED_LISTING_SQL),
     "trips_ingest": (from_files.trips_ingest, sql.LANDED_UPLOADS_SQL),
     "trips_ingest_rejects": (from_files.trips_ingest_rejects, sql.UPLOAD_REJECTS_SQL),

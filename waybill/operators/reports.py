@@ -8,15 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.cleaning import is_bad_distance, is_bad_start, parse_day, trim_spaces
+from waybill.operators.clean import clean_trips, scan_trips
 from waybill.schemas import (
     BUSINESS,
     CATEGORY,
     DAY,
+    DESTINATION,
     DISTANCE,
     LANDED_AT,
     LANDING_FILE,
     MEASURE_COLUMNS,
     MEETING,
+    ORIGIN,
     PERSONAL,
     PURPOSE,
     START,
@@ -94,6 +97,24 @@ def landing_lateness(trips: DataFrame) -> DataFrame:
     )
 
 
+def route_counts(trips: DataFrame) -> DataFrame:
+    """Per start day and route (origin, destination as landed): trips and distances.
+
+    Places are not cleaned (they are carried unchanged by the daily job), so
+    spellings are separate routes. A very frequent origin or destination is
+    pre-aggregated per task before the shuffle on (day, origin, destination).
+    Distances follow the cleaning rules; NULL when a route-day has none.
+    """
+    cleaned = clean_trips(scan_trips(trips))
+    distance = F.col(DISTANCE)
+    return cleaned.groupBy(DAY, ORIGIN, DESTINATION).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count(distance).alias("trips_with_distance"),
+        F.sum(distance).cast("decimal(20,1)").alias("total_distance"),
+        F.max(distance).alias("max_distance"),
+    )
+
+
 def publish_diff(prior: DataFrame, fresh: DataFrame) -> DataFrame:
     """Which days a refresh would add, remove or change in the curated table.
 

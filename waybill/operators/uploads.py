@@ -214,3 +214,16 @@ def upload_report(lines: DataFrame) -> DataFrame:
         "empty_lines",
         F.when(F.col("_first") != F.col("upload_id"), F.col("_first")).alias("repeat_of"),
     )
+
+
+def reject_reasons(lines: DataFrame) -> DataFrame:
+    """Per uploaded file name and reason: rejected lines and the uploads they came from.
+
+    Points at senders whose exports break the CSV layout (open quotes, wrong
+    field counts).
+    """
+    rejects = classify_lines(lines).where(F.col("kind") == F.lit(KIND_REJECT))
+    return rejects.groupBy("file_name", "reason").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("upload_id").alias("uploads"),
+    )

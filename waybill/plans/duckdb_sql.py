@@ -160,6 +160,15 @@ SELECT DT_REFE, CAST(count(*) AS BIGINT) AS trips, CAST(max(lateness) AS INT) AS
 FROM late GROUP BY DT_REFE
 """
 
+ROUTE_COUNTS_SQL = CLEANED_TRIPS_CTE + """
+SELECT DT_REFE, LOCAL_INICIO, LOCAL_FIM,
+  CAST(count(*) AS BIGINT) AS trips,
+  CAST(count(DISTANCIA) AS BIGINT) AS trips_with_distance,
+  CAST(sum(DISTANCIA) AS DECIMAL(20,1)) AS total_distance,
+  max(DISTANCIA) AS max_distance
+FROM cleaned GROUP BY DT_REFE, LOCAL_INICIO, LOCAL_FIM
+"""
+
 PUBLISH_DIFF_SQL = "WITH fresh AS (" + DAILY_SUMMARY_SQL + """)
 SELECT coalesce(p.DT_REFE, f.DT_REFE) AS DT_REFE,
   CASE WHEN p.QT_CORR IS NULL THEN 'added'
@@ -290,3 +299,10 @@ UPLOADS_DAILY_SQL = (
     + "))"
     + DAILY_SUMMARY_SQL.replace("WITH padded AS", ", padded AS", 1)
 )
+
+UPLOAD_REJECT_REASONS_SQL = (
+    UPLOAD_LINES_CTE
+    + """SELECT file_name, reason, CAST(count(*) AS BIGINT) AS lines,
+  CAST(count(DISTINCT upload_id) AS BIGINT) AS uploads
+FROM classified WHERE kind = 'reject' GROUP BY file_name, reason"""
+)

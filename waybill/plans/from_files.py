@@ -120,6 +120,10 @@ def daily_landing_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.landing_lateness(trip_log(spark, data_dir))
 
 
+def daily_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.route_counts(trip_log(spark, data_dir))
+
+
 def daily_publish_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.publish_diff(prior_daily(spark, data_dir), daily_summary(spark, data_dir))
 
@@ -156,6 +160,10 @@ def uploads_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.upload_report(upload_lines(spark, data_dir))
 
 
+def uploads_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.reject_reasons(upload_lines(spark, data_dir))
+
+
 def uploads_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """From uploaded files to the curated table: land, summarize, publish, read back."""
     return ingest.refresh_from_uploads(spark, upload_lines(spark, data_dir))
