@@ -1,10 +1,15 @@
 """Landing uploaded trip lines continuously, with the same parsing as the batch landing.
 
 Lines arrive in any batches, so a record may come before or after its
-upload's header. A small stateful step, keyed by ``upload_id``, remembers the
-header line (and holds back the rare lines that arrive before it) and tags
-every other line with its header text. The parsing itself is the batch
-landing's JVM-side ``classify_lines``.
+upload's header. A small stateful step remembers the header line (and holds
+back the rare lines that arrive before it) and tags every other line with its
+header text. The parsing itself is the batch landing's JVM-side
+``classify_lines``.
+
+The state is keyed by upload and a salt bucket (``line_no`` modulo
+``buckets``); the header line is copied into every bucket of its upload. A
+very large upload is thus split over ``buckets`` tasks instead of one, at the
+cost of ``buckets`` small copies of each header in the state.
 
 Each micro-batch writes its records and rejects into folders named after the
 batch id, replacing what a failed attempt of the same batch left, so a
@@ -19,6 +24,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -38,6 +44,7 @@ TAGGED_SCHEMA = (
     "line string, header_line string"
 )
 STATE_SCHEMA = "header_line string, held string"
+DEFAULT_BUCKETS = 8
 
 
 def _header_tagger():
@@ -65,11 +72,10 @@ def _header_tagger():
         for batch in batches:
             lines = batch[columns].copy()
             lines["uploaded_at"] = lines["uploaded_at"].astype("int64")
-            if header is None:
-                first = lines.loc[lines["line_no"] == 1, "line"]
-                if len(first):
-                    header = first.iloc[0]
-            frames.append(lines)
+            is_header = lines["line_no"] == 1
+            if header is None and is_header.any():
+                header = lines.loc[is_header, "line"].iloc[0]
+            frames.append(lines.loc[~is_header])
         if not frames:
             return
         lines = pd.concat(frames, ignore_index=True)
@@ -83,14 +89,18 @@ def _header_tagger():
     return tag_with_header
 
 
-def tag_lines_with_header(lines: DataFrame) -> DataFrame:
-    """Streaming lines, each carrying its upload's header line in ``header_line``."""
-    return (
-        lines.select(*_LINE_COLUMNS)
-        .groupBy("upload_id")
-        .applyInPandasWithState(
-            _header_tagger(), TAGGED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-        )
+def tag_lines_with_header(lines: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Streaming record lines, each carrying its upload's header line in ``header_line``.
+
+    Header lines themselves are consumed (they are not records).
+    """
+    is_header = F.col("line_no") == 1
+    buckets_of_line = F.when(is_header, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(
+        F.array(F.pmod(F.col("line_no"), F.lit(buckets)))
+    )
+    salted = lines.select(*_LINE_COLUMNS, F.explode(buckets_of_line).alias("_bucket"))
+    return salted.groupBy("upload_id", "_bucket").applyInPandasWithState(
+        _header_tagger(), TAGGED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
 
