@@ -5,14 +5,19 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from waybill.operators.summary import daily_summary
 from waybill.operators.uploads import classify_lines, landed_rows, rejected_rows
 from waybill.schemas import LANDED_UPLOAD_SCHEMA, REJECTS_TABLE
 from waybill.sources.tables import read_table
-from waybill.streaming.summary import start_closed_day_stream, start_daily_summary_stream
-from waybill.streaming.uploads import start_upload_stream
+from waybill.streaming.summary import (
+    start_closed_day_stream,
+    start_daily_summary_stream,
+    upsert_days_sink,
+)
+from waybill.streaming.uploads import land_batch_sink, start_upload_stream
 
 RAW = (
     "DATA_INICIO string, CATEGORIA string, LOCAL_INICIO string, LOCAL_FIM string, "
@@ -102,3 +107,57 @@ def test_upload_stream_equals_the_batch_landing(spark, tmp_path):
     assert _bag(read_table(spark, raw_table, columns)) == _bag(landed_rows(classified))
     assert _bag(read_table(spark, rejects_table)) == _bag(rejected_rows(classified))
     assert REJECTS_TABLE != rejects_table
+
+
+def _crash_after(sink):
+    """A sink that does its work, then fails as a process would between write and commit."""
+    calls = []
+
+    def crashing(batch, batch_id):
+        sink(batch, batch_id)
+        if not calls:
+            calls.append(batch_id)
+            raise RuntimeError("crash after the write, before the commit")
+
+    return crashing
+
+
+def test_summary_stream_replays_a_crashed_batch_once(spark, tmp_path):
+    trips = _trips(spark)
+    landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
+    table = f"crash_{uuid.uuid4().hex[:8]}.daily"
+    trips.write.parquet(landing)
+    stream = spark.readStream.schema(trips.schema).parquet(landing)
+    query = start_daily_summary_stream(
+        spark, stream, checkpoint, table, sink=_crash_after(upsert_days_sink(table))
+    )
+    with pytest.raises(Exception):
+        query.awaitTermination()
+    stream = spark.readStream.schema(trips.schema).parquet(landing)
+    start_daily_summary_stream(spark, stream, checkpoint, table).awaitTermination()
+    assert _bag(read_table(spark, table)) == _bag(daily_summary(trips))
+
+
+def test_upload_stream_replays_a_crashed_batch_once(spark, tmp_path):
+    header = "DATA_INICIO,DATA_FIM,CATEGORIA,LOCAL_INICIO,LOCAL_FIM,DISTANCIA,PROPOSITO"
+    rows = []
+    for upload in range(1, 4):
+        at = dt.datetime(2025, 2, upload, 9)
+        lines = [header, f"02-0{upload}-2025 8:00,x,Pessoal,A,B,2.5,Lazer", "a,b"]
+        rows += [(upload, i + 1, f"g{upload}.csv", at, text) for i, text in enumerate(lines)]
+    lines = spark.createDataFrame(rows, LINES)
+    landing, checkpoint, out = (str(tmp_path / p) for p in ("landing", "ck", "landed"))
+    raw_table = f"crash_{uuid.uuid4().hex[:8]}.raw"
+    rejects_table = f"{raw_table}_rejects"
+    lines.write.parquet(landing)
+    stream = spark.readStream.schema(lines.schema).parquet(landing)
+    sink = _crash_after(land_batch_sink(out, raw_table, rejects_table))
+    query = start_upload_stream(spark, stream, checkpoint, out, raw_table, rejects_table, sink=sink)
+    with pytest.raises(Exception):
+        query.awaitTermination()
+    stream = spark.readStream.schema(lines.schema).parquet(landing)
+    start_upload_stream(spark, stream, checkpoint, out, raw_table, rejects_table).awaitTermination()
+    columns = [f.name for f in LANDED_UPLOAD_SCHEMA.fields]
+    classified = classify_lines(lines)
+    assert _bag(read_table(spark, raw_table, columns)) == _bag(landed_rows(classified))
+    assert _bag(read_table(spark, rejects_table)) == _bag(rejected_rows(classified))

@@ -20,7 +20,7 @@ table and the quarantine read every batch folder under their roots.
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -104,28 +104,17 @@ def tag_lines_with_header(lines: DataFrame, buckets: int = DEFAULT_BUCKETS) -> D
     )
 
 
-def start_upload_stream(
-    spark: SparkSession,
-    lines: DataFrame,
-    checkpoint_location: str,
-    output_root: str,
-    raw_table: str = RAW_TABLE,
-    rejects_table: str = REJECTS_TABLE,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Land a stream of uploaded lines into the raw table and its quarantine.
+def land_batch_sink(
+    output_root: str, raw_table: str = RAW_TABLE, rejects_table: str = REJECTS_TABLE
+) -> Callable[[DataFrame, int], None]:
+    """The per-batch sink: parse a batch of tagged lines into records and rejects.
 
-    The tables are pointed at ``<output_root>/records`` and
-    ``<output_root>/rejects``; each micro-batch adds a ``batch-<id>`` folder
-    under both.
+    Each batch replaces its own ``batch-<id>`` folders, so running a batch
+    again (after a crash between the write and the checkpoint commit) lands
+    nothing twice.
     """
-    ensure_layers(spark, RAW_LAYER)
-    ensure_table(spark, raw_table, LANDED_UPLOAD_SCHEMA)
-    ensure_table(spark, rejects_table, REJECTS_SCHEMA)
     records_root = f"{output_root.rstrip('/')}/records"
     rejects_root = f"{output_root.rstrip('/')}/rejects"
-    point_table_at(spark, raw_table, records_root)
-    point_table_at(spark, rejects_table, rejects_root)
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
         classified = classify_lines(batch).persist()
@@ -141,10 +130,34 @@ def start_upload_stream(
         batch.sparkSession.catalog.refreshTable(raw_table)
         batch.sparkSession.catalog.refreshTable(rejects_table)
 
+    return land_batch
+
+
+def start_upload_stream(
+    spark: SparkSession,
+    lines: DataFrame,
+    checkpoint_location: str,
+    output_root: str,
+    raw_table: str = RAW_TABLE,
+    rejects_table: str = REJECTS_TABLE,
+    available_now: bool = True,
+    sink: Callable[[DataFrame, int], None] | None = None,
+) -> StreamingQuery:
+    """Land a stream of uploaded lines into the raw table and its quarantine.
+
+    The tables are pointed at ``<output_root>/records`` and
+    ``<output_root>/rejects``; each micro-batch adds a ``batch-<id>`` folder
+    under both.
+    """
+    ensure_layers(spark, RAW_LAYER)
+    ensure_table(spark, raw_table, LANDED_UPLOAD_SCHEMA)
+    ensure_table(spark, rejects_table, REJECTS_SCHEMA)
+    point_table_at(spark, raw_table, f"{output_root.rstrip('/')}/records")
+    point_table_at(spark, rejects_table, f"{output_root.rstrip('/')}/rejects")
     writer = (
         tag_lines_with_header(lines)
         .writeStream.outputMode("append")
-        .foreachBatch(land_batch)
+        .foreachBatch(sink or land_batch_sink(output_root, raw_table, rejects_table))
         .option("checkpointLocation", checkpoint_location)
     )
     if available_now:
