@@ -189,9 +189,9 @@ def upload_report(lines: DataFrame) -> DataFrame:
     """
     classified = classify_lines(lines)
     kind = F.col("kind")
-    per_upload = classified.groupBy("upload_id").agg(
-        F.min("file_name").alias("file_name"),
-        F.min("uploaded_at").alias("uploaded_at"),
+    # An upload is one file at one time, so its name and time are part of the
+    # key; every measure is then fixed-width and Spark hash-aggregates the lines.
+    per_upload = classified.groupBy("upload_id", "file_name", "uploaded_at").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(kind == F.lit(KIND_RECORD)).alias("records"),
         F.count_if(kind == F.lit(KIND_REJECT)).alias("rejects"),
