@@ -85,13 +85,15 @@ def with_header_layout(frame: DataFrame, header_line: str) -> DataFrame:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    """Per upload: the layout of its header (line 1), one row per upload."""
-    firsts = (
-        lines.where(F.col("line_no") == 1)
-        .groupBy("upload_id")
-        .agg(F.min("line").alias("_header"))
-    )
-    return with_header_layout(firsts, "_header").drop("_header")
+    """Per upload: the layout of its header (line 1), one row per upload.
+
+    The layout is computed on each header line, then reduced per upload with
+    integer aggregates (copies of a line agree), which Spark hash-aggregates.
+    """
+    layout_columns = ["_width"] + [f"_pos_{c}" for c in UPLOAD_COLUMNS]
+    firsts = lines.where(F.col("line_no") == 1).select("upload_id", "line")
+    layouts = with_header_layout(firsts, "line")
+    return layouts.groupBy("upload_id").agg(*[F.min(c).alias(c) for c in layout_columns])
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
