@@ -26,6 +26,7 @@ from waybill.sources.tables import (
     new_snapshot_path,
     point_table_at,
     read_table,
+    replace_table,
 )
 
 
@@ -46,6 +47,19 @@ def land_uploads(
     return read_table(spark, raw_table, [f.name for f in LANDED_UPLOAD_SCHEMA.fields])
 
 
+def land_trip_records(spark: SparkSession, trips: DataFrame, table: str = RAW_TABLE) -> DataFrame:
+    """Land raw trip records unchanged as a table (every column, as given) and read it back.
+
+    For trips that arrive already split into columns (for example from
+    another system's export); uploaded CSV files go through ``land_uploads``.
+    An existing table must have the same columns; its rows are replaced.
+    """
+    layer = table.rpartition(".")[0]
+    ensure_layers(spark, layer)
+    replace_table(spark, trips, table, schema=trips.schema)
+    return read_table(spark, table)
+
+
 def refresh_from_uploads(
     spark: SparkSession,
     lines: DataFrame,
