@@ -11,7 +11,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.cleaning import is_bad_distance, is_bad_start
@@ -104,18 +104,22 @@ def merge_daily(
 
     Each fresh row replaces the table's row of the same day or is added; other
     days stay. A NULL day matches only a NULL day. Both inputs hold one row per
-    day, so the anti-join and union are small; the result is written as a new
-    snapshot, so merging the same input twice gives the same table.
+    day, so the union and the per-day pick are small; the result is written as
+    a new snapshot, so merging the same input twice gives the same table.
     """
     prepare_curated_table(spark, table, provider)
-    fresh_rows = fresh.select(*DAILY_COLUMNS)
-    current = read_table(spark, table, DAILY_COLUMNS)
-    kept = current.join(
-        fresh_rows.select(F.col(DAY).alias("_day")),
-        current[DAY].eqNullSafe(F.col("_day")),
-        "left_anti",
+    current = read_table(spark, table, DAILY_COLUMNS).withColumn("_fresh", F.lit(0))
+    incoming = fresh.select(*DAILY_COLUMNS).withColumn("_fresh", F.lit(1))
+    # Per day (NULL days form one partition), keep the fresh row when there is
+    # one. The fresh rows are read once, so their source is scanned once.
+    newest_first = Window.partitionBy(DAY).orderBy(F.col("_fresh").desc())
+    merged = (
+        current.unionByName(incoming)
+        .withColumn("_rank", F.row_number().over(newest_first))
+        .where(F.col("_rank") == 1)
+        .drop("_rank", "_fresh")
     )
-    replace_table(spark, kept.unionByName(fresh_rows), table, provider=provider)
+    replace_table(spark, merged, table, provider=provider)
     return read_table(spark, table)
 
 
