@@ -10,8 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.cleaning import is_bad_distance, is_bad_start
@@ -28,7 +27,14 @@ from waybill.schemas import (
     RAW_LAYER,
     START,
 )
-from waybill.sources.tables import ensure_layers, ensure_table, read_table, replace_table
+from waybill.sources.tables import (
+    ensure_layers,
+    ensure_table,
+    point_table_at,
+    read_table,
+    replace_table,
+    stage_snapshot,
+)
 
 
 class BadTripsError(ValueError):
@@ -73,25 +79,26 @@ def refresh_daily(
     trip still counts, in the NULL day or without a distance). With
     ``strict=True`` any such value fails the run with ``BadTripsError``
     carrying the number of bad rows, before the table is touched; the check
-    rides on the same scan and aggregate as the summary.
+    rides on the same scan as the summary.
     """
     prepare_curated_table(spark, table, provider)
     scanned = scan_trips(trips)
     if not strict:
         return publish_daily(spark, daily_summary(scanned), table, provider)
 
-    flagged = scanned.withColumn("_bad", is_bad_start(START) | is_bad_distance(DISTANCE))
-    summary = daily_summary(flagged, extra=[F.count_if(F.col("_bad")).alias("_bad_rows")])
-    # The summary is one row per day; keeping it lets the check and the write
-    # share one scan of the trips. Lost blocks are recomputed from the plan.
-    summary = summary.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        bad_rows = summary.agg(F.coalesce(F.sum("_bad_rows"), F.lit(0))).first()[0]
-        if bad_rows:
-            raise BadTripsError(int(bad_rows))
-        return publish_daily(spark, summary.drop("_bad_rows"), table, provider)
-    finally:
-        summary.unpersist()
+    # The bad rows are counted by an observation on the scan of the same job
+    # that writes the new snapshot; the snapshot is only made visible when the
+    # count is zero, so a refused run leaves the table as it was.
+    check = Observation("unreadable trips")
+    observed = scanned.observe(
+        check, F.count_if(is_bad_start(START) | is_bad_distance(DISTANCE)).alias("bad_rows")
+    )
+    path = stage_snapshot(spark, daily_summary(observed).select(*DAILY_COLUMNS), table, provider)
+    bad_rows = int(check.get.get("bad_rows") or 0)
+    if bad_rows:
+        raise BadTripsError(bad_rows)
+    point_table_at(spark, table, path)
+    return read_table(spark, table)
 
 
 def merge_daily(

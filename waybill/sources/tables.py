@@ -104,6 +104,21 @@ def point_table_at(spark: SparkSession, table: str, path: str) -> None:
     spark.catalog.refreshTable(table)
 
 
+def stage_snapshot(
+    spark: SparkSession, frame: DataFrame, table: str, provider: str = "parquet"
+) -> str:
+    """Write ``frame`` as a new, not yet visible snapshot of ``table``; return its folder.
+
+    ``frame`` is bound by column name and conformed to the table's types
+    (checked casts), so bad data fails here, before the table is touched.
+    """
+    target = table_schema(spark, table)
+    rows = conform_types(frame, target).select(*[f.name for f in target.fields])
+    path = new_snapshot_path(spark, table)
+    write_snapshot(rows, path, provider)
+    return path
+
+
 def replace_table(
     spark: SparkSession,
     frame: DataFrame,
@@ -113,16 +128,12 @@ def replace_table(
 ) -> str:
     """Replace every row of ``table`` with ``frame``, atomically for readers.
 
-    ``frame`` is bound by column name and conformed to the table's types
-    (checked casts), so bad data fails the write before the table is touched.
-    Returns the snapshot folder now in use.
+    Stages a complete snapshot, then points the table at it. Returns the
+    snapshot folder now in use.
     """
     if schema is not None:
         ensure_table(spark, table, schema, provider)
-    target = table_schema(spark, table)
-    rows = conform_types(frame, target).select(*[f.name for f in target.fields])
-    path = new_snapshot_path(spark, table)
-    write_snapshot(rows, path, provider)
+    path = stage_snapshot(spark, frame, table, provider)
     point_table_at(spark, table, path)
     return path
 
