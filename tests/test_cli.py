@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from waybill.__main__ import main
+from waybill.operators.summary import daily_summary
 
 
 def test_refresh_and_strict_refresh(spark, data_root, capsys):
@@ -26,3 +27,14 @@ def test_land_and_publish(spark, data_root, capsys):
     assert main(args + ["--publish", "--table", f"{layer}.daily"]) == 0
     assert spark.table(f"{layer}.raw").count() > 0
     assert spark.table(f"{layer}.daily").count() > 0
+
+
+def test_stream_summary_catches_up_and_stops(spark, data_root, tmp_path, capsys):
+    table = f"cli_{uuid.uuid4().hex[:8]}.daily"
+    landing = str(tmp_path / "landing")
+    trips = spark.read.parquet(f"{data_root}/sf0.001/trip_log.parquet")
+    trips.write.parquet(landing)
+    args = ["stream-summary", "--trips", landing, "--checkpoint", str(tmp_path / "cp"), "--table", table]
+    assert main(args) == 0
+    got = sorted((tuple(r) for r in spark.table(table).collect()), key=repr)
+    assert got == sorted((tuple(r) for r in daily_summary(trips).collect()), key=repr)
