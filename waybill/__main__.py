@@ -2,12 +2,12 @@
 
 Examples::
 
-    spark-submit -m waybill refresh --trips s3://lake/landing/trip_log/
+    spark-submit -m waybill refresh --trips /data/landing/trip_log/
     python -m waybill refresh --trips /data/trip_log --strict
     python -m waybill incremental --trips /data/trip_log --since 2025-07-01T00:00:00+00:00
     python -m waybill land --lines /data/trip_upload_lines
     python -m waybill land --files /data/uploads/2025/12/
-    python -m waybill stream-summary --trips /data/landing/ --checkpoint s3://lake/_cp/daily
+    python -m waybill stream-summary --trips /data/landing/ --checkpoint /data/checkpoints/daily
 """
 
 from __future__ import annotations
