@@ -2,7 +2,7 @@
 
 Examples::
 
-    spark-submit -m waybill refresh --trips /data/landing/trip_log/
+    spark-submit --py-files waybill.zip waybill/__main__.py refresh --trips /data/landing/trip_log/
     python -m waybill refresh --trips /data/trip_log --strict
     python -m waybill incremental --trips /data/trip_log --since 2025-07-01T00:00:00+00:00
     python -m waybill land --lines /data/trip_upload_lines
