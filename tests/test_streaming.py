@@ -161,3 +161,4 @@ def test_upload_stream_replays_a_crashed_batch_once(spark, tmp_path):
     classified = classify_lines(lines)
     assert _bag(read_table(spark, raw_table, columns)) == _bag(landed_rows(classified))
     assert _bag(read_table(spark, rejects_table)) == _bag(rejected_rows(classified))
+

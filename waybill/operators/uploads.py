@@ -78,8 +78,8 @@ def with_header_layout(frame: DataFrame, header_line: str) -> DataFrame:
     names = F.transform(raw_fields(text), lambda f: F.upper(field_value(f)))
     named = frame.select("*", names.alias("_names"))
     return named.select(
-        *[c for c in frame.columns],
-        F.size("_names").alias("_width"),
+        *frame.columns,
+        F.when(F.col("_names").isNotNull(), F.size("_names")).alias("_width"),
         *[F.array_position("_names", F.lit(c)).cast("int").alias(f"_pos_{c}") for c in UPLOAD_COLUMNS],
     )
 

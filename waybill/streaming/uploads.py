@@ -92,7 +92,9 @@ def _header_tagger():
 def tag_lines_with_header(lines: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Streaming record lines, each carrying its upload's header line in ``header_line``.
 
-    Header lines themselves are consumed (they are not records).
+    Header lines themselves are consumed (they are not records). The state
+    keeps each upload's header for the life of the stream (``buckets`` small
+    rows per upload).
     """
     is_header = F.col("line_no") == 1
     buckets_of_line = F.when(is_header, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(
@@ -142,12 +144,14 @@ def start_upload_stream(
     rejects_table: str = REJECTS_TABLE,
     available_now: bool = True,
     sink: Callable[[DataFrame, int], None] | None = None,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Land a stream of uploaded lines into the raw table and its quarantine.
 
     The tables are pointed at ``<output_root>/records`` and
     ``<output_root>/rejects``; each micro-batch adds a ``batch-<id>`` folder
-    under both.
+    under both. By default the stream processes what is available and stops;
+    ``processing_time`` keeps it running with that trigger interval.
     """
     ensure_layers(spark, RAW_LAYER)
     ensure_table(spark, raw_table, LANDED_UPLOAD_SCHEMA)
@@ -160,6 +164,8 @@ def start_upload_stream(
         .foreachBatch(sink or land_batch_sink(output_root, raw_table, rejects_table))
         .option("checkpointLocation", checkpoint_location)
     )
-    if available_now:
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    elif available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
