@@ -31,6 +31,7 @@ CASES = {
     "daily_route_counts": (from_files.daily_route_counts, sql.ROUTE_COUNTS_SQL),
     "uploads_reject_reasons": (from_files.uploads_reject_reasons, sql.UPLOAD_REJECT_REASONS_SQL),
     "daily_table_listing": (from_files.daily_table_listing, sql.CURATED_LISTING_SQL),
+    "daily_table_schema": (from_files.daily_table_schema, sql.CURATED_SCHEMA_SQL),
     "trips_ingest": (from_files.trips_ingest, sql.LANDED_UPLOADS_SQL),
     "trips_ingest_rejects": (from_files.trips_ingest_rejects, sql.UPLOAD_REJECTS_SQL),
     "uploads_load_report": (from_files.uploads_load_report, sql.UPLOAD_REPORT_SQL),

@@ -306,3 +306,18 @@ UPLOAD_REJECT_REASONS_SQL = (
   CAST(count(DISTINCT upload_id) AS BIGINT) AS uploads
 FROM classified WHERE kind = 'reject' GROUP BY file_name, reason"""
 )
+
+# The curated table's columns after a refresh: position, name, type and comment.
+CURATED_SCHEMA_SQL = """
+SELECT * FROM (VALUES
+  (1, 'DT_REFE', 'date', 'Reference day: the calendar day the trip started.'),
+  (2, 'QT_CORR', 'int', 'Number of trips that started on the day.'),
+  (3, 'QT_CORR_NEG', 'int', 'Number of trips in the business category (Negocio).'),
+  (4, 'QT_CORR_PES', 'int', 'Number of trips in the personal category (Pessoal).'),
+  (5, 'VL_MAX_DIST', 'decimal(10,1)', 'Longest distance of a single trip on the day.'),
+  (6, 'VL_MIN_DIST', 'decimal(10,1)', 'Shortest distance of a single trip on the day.'),
+  (7, 'VL_AVG_DIST', 'decimal(10,1)', 'Mean trip distance on the day.'),
+  (8, 'QT_CORR_REUNI', 'int', 'Number of trips whose purpose is a meeting (Reunião).'),
+  (9, 'QT_CORR_NAO_REUNI', 'int', 'Number of trips with a declared purpose other than a meeting.')
+) AS t(position, col_name, data_type, comment)
+"""
