@@ -43,3 +43,10 @@ def test_cleaning_is_one_codegen_stage_without_shuffle(spark, data_root):
 def test_upload_landing_has_no_python(spark, data_root):
     text = _formatted(from_files.trips_ingest_rejects(spark, f"{data_root}/sf0.001"))
     assert "EvalPython" not in text
+
+
+def test_upload_report_reads_the_lines_once(spark, data_root):
+    frame = from_files.uploads_load_report(spark, f"{data_root}/sf0.001")
+    frame.collect()
+    final = _formatted(frame).split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final

@@ -202,8 +202,12 @@ def upload_report(lines: DataFrame) -> DataFrame:
         F.bit_xor(F.xxhash64("line", "line_no", F.lit("content"))).alias("_h2"),
     )
     same_content = ["file_name", "lines", "_h1", "_h2"]
+    # The first upload is the least (uploaded_at, upload_id); the other
+    # measures ride along only so that both uses of ``per_upload`` need the
+    # same columns, which lets Spark reuse its shuffle and read the lines once.
+    earliest = F.struct("uploaded_at", "upload_id", "records", "rejects", "empty_lines")
     first = per_upload.groupBy(*same_content).agg(
-        F.min(F.struct("uploaded_at", "upload_id")).getField("upload_id").alias("_first")
+        F.min(earliest).getField("upload_id").alias("_first")
     )
     joined = per_upload.join(first, on=same_content, how="inner")
     return joined.select(
