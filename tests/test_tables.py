@@ -18,7 +18,7 @@ from waybill.plans.refresh import (
     refresh_touched_days,
 )
 from waybill.schemas import DAILY_SCHEMA
-from waybill.sources.tables import describe_columns, list_layer_tables, read_table
+from waybill.sources.tables import describe_columns, describe_table, list_layer_tables, read_table
 
 RAW = (
     "DATA_INICIO string, CATEGORIA string, LOCAL_INICIO string, LOCAL_FIM string, "
@@ -134,3 +134,12 @@ def test_listing_shows_only_the_curated_table(spark):
     refresh_daily(spark, _trips(spark, GOOD), f"{layer}.info")
     refresh_daily(spark, _trips(spark, GOOD), f"{layer}.info")
     assert [tuple(r) for r in list_layer_tables(spark, layer).collect()] == [(layer, "info", False)]
+
+
+def test_extended_description_shows_comments_and_snapshot_location(spark):
+    table = _table()
+    refresh_daily(spark, _trips(spark, GOOD), table)
+    rows = {r.col_name: (r.data_type, r.comment) for r in describe_table(spark, table).collect()}
+    assert rows["QT_CORR"] == ("int", DAILY_SCHEMA["QT_CORR"].metadata["comment"])
+    assert "/snapshot=" in rows["Location"][0]
+    assert rows["Provider"][0] == "parquet"

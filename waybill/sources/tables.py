@@ -154,6 +154,12 @@ def describe_columns(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def describe_table(spark: SparkSession, table: str) -> DataFrame:
+    """Spark's extended description of ``table``: columns with comments, then storage details
+    (location, provider, table type) as ``col_name, data_type, comment`` rows."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}")
+
+
 def list_layer_tables(spark: SparkSession, layer: str) -> DataFrame:
     """Tables of one layer: namespace, table name and whether it is temporary."""
     return (
