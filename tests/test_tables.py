@@ -18,7 +18,13 @@ from waybill.plans.refresh import (
     refresh_touched_days,
 )
 from waybill.schemas import DAILY_SCHEMA
-from waybill.sources.tables import describe_columns, describe_table, list_layer_tables, read_table
+from waybill.sources.tables import (
+    describe_columns,
+    describe_table,
+    list_layer_tables,
+    publish_history,
+    read_table,
+)
 
 RAW = (
     "DATA_INICIO string, CATEGORIA string, LOCAL_INICIO string, LOCAL_FIM string, "
@@ -143,3 +149,14 @@ def test_extended_description_shows_comments_and_snapshot_location(spark):
     assert rows["QT_CORR"] == ("int", DAILY_SCHEMA["QT_CORR"].metadata["comment"])
     assert "/snapshot=" in rows["Location"][0]
     assert rows["Provider"][0] == "parquet"
+
+
+def test_publish_history_lists_every_snapshot(spark):
+    table = _table()
+    refresh_daily(spark, _trips(spark, GOOD), table)
+    refresh_daily(spark, _trips(spark, GOOD[:1]), table)
+    history = publish_history(spark, table).collect()
+    assert len(history) == 3
+    current = [r for r in history if r.is_current]
+    assert [r.rows for r in current] == [1]
+    assert sorted(r.rows for r in history) == [0, 1, 2]

@@ -15,7 +15,7 @@ from waybill.operators.conform import conform_types
 from waybill.plans import ingest, refresh
 from waybill.schemas import CURATED_LAYER, DAILY_COLUMNS, DAILY_SCHEMA, DAILY_TABLE
 from waybill.sources.files import read_parquet
-from waybill.sources.tables import describe_columns, list_layer_tables
+from waybill.sources.tables import describe_columns, list_layer_tables, publish_history
 
 TRIP_LOG = "trip_log"
 UPLOAD_LINES = "trip_upload_lines"
@@ -137,6 +137,12 @@ def daily_table_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_columns(spark, DAILY_TABLE)
 
 
+def daily_publish_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job, then list every snapshot the curated table has had."""
+    refresh.refresh_daily(spark, trip_log(spark, data_dir))
+    return publish_history(spark, DAILY_TABLE)
+
+
 def daily_table_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job, then list the tables of the curated layer."""
     refresh.refresh_daily(spark, trip_log(spark, data_dir))
