@@ -25,6 +25,8 @@ def test_daily_summary_reads_four_columns_and_shuffles_once(spark, data_root):
     ]
     assert len(re.findall(r"^\(\d+\) Exchange$", text, re.M)) == 1
     assert "hashpartitioning(DT_REFE" in text
+    # Every measure is combined map-side, so a hot day sends one row per task.
+    assert "partial_count" in text and "partial_sum" in text and "partial_max" in text
     assert "EvalPython" not in text and "ArrowEvalPython" not in text
 
 
