@@ -5,7 +5,9 @@ under their own names (``trip_log``, ``trip_daily_prior``,
 ``trip_upload_lines``). They restate the cleaning rules independently of the
 Spark code: DuckDB's regex engine and decimal casts differ from Spark's, so
 the patterns are anchored explicitly, ``trim`` names the space it strips and
-the mean is rounded with exact integer arithmetic.
+the mean is rounded with exact integer arithmetic. Landing times are returned
+as UTC wall-clock timestamps without a zone, as Spark returns them in a UTC
+session.
 """
 
 from __future__ import annotations
@@ -85,7 +87,8 @@ SELECT DATA_INICIO, CATEGORIA, LOCAL_INICIO, LOCAL_FIM, PROPOSITO, DISTANCIA, DT
 """
 
 BAD_VALUES_SQL = CLEANED_TRIPS_CTE + """
-SELECT start_raw AS DATA_INICIO, distance_raw AS DISTANCIA, ARQUIVO, CARGA_EM,
+SELECT start_raw AS DATA_INICIO, distance_raw AS DISTANCIA, ARQUIVO,
+       timezone('UTC', CARGA_EM) AS CARGA_EM,
        (start_raw IS NOT NULL AND DT_REFE IS NULL) AS bad_start,
        (distance_raw IS NOT NULL AND DISTANCIA IS NULL) AS bad_distance
 FROM cleaned
@@ -283,7 +286,8 @@ per_upload AS (
     list(struct_pack(n := line_no, l := line) ORDER BY line_no) AS content
   FROM classified GROUP BY upload_id
 )
-SELECT upload_id, file_name, uploaded_at, lines, records, rejects, empty_lines,
+SELECT upload_id, file_name, timezone('UTC', uploaded_at) AS uploaded_at,
+  lines, records, rejects, empty_lines,
   CASE WHEN first_value(upload_id) OVER w <> upload_id THEN first_value(upload_id) OVER w END
     AS repeat_of
 FROM per_upload
