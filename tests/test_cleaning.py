@@ -50,6 +50,11 @@ def test_pad_hour(spark, raw, padded):
         ("02-29-2024 12:00", dt.date(2024, 2, 29)),
         ("02-29-2023 12:00", None),
         ("02-30-2024 08:00", None),
+        ("01-01-0000 08:00", None),
+        ("01-01-0001 08:00", dt.date(1, 1, 1)),
+        ("12-31-9999 23:59", dt.date(9999, 12, 31)),
+        ("02-29-1900 08:00", None),
+        ("02-29-2000 08:00", dt.date(2000, 2, 29)),
         ("2024-03-12 08:00", None),
         ("03/12/2024 08:00", None),
         ("03-12-2024 08:00:00", None),

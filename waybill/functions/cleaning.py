@@ -50,7 +50,8 @@ def parse_day(start: Column | str) -> Column:
     """Day of a start text, or NULL when the text is not a valid start.
 
     Once its hour is padded, the whole text must be exactly
-    ``MM-dd-yyyy HH:mm`` with a real calendar day (leap years included). The
+    ``MM-dd-yyyy HH:mm`` with a real calendar day (leap years included, years
+    0001 to 9999). The
     date is built from its digits with integer arithmetic, so no time zone and
     no pattern parser is involved.
     """
@@ -59,7 +60,8 @@ def parse_day(start: Column | str) -> Column:
     month = F.substring(text, 1, 2).try_cast("int")
     day = F.substring(text, 4, 2).try_cast("int")
     first_of_month = F.make_date(year, month, F.lit(1))
-    in_month = (day >= 1) & (day <= F.dayofmonth(F.last_day(first_of_month)))
+    # Year 0000 is not a calendar year (1 BC is followed by AD 1).
+    in_month = (year >= 1) & (day >= 1) & (day <= F.dayofmonth(F.last_day(first_of_month)))
     return F.when(
         text.rlike(_START_TEXT), F.when(in_month, F.date_add(first_of_month, day - 1))
     )

@@ -32,6 +32,7 @@ cleaned AS (
       THEN TRY_CAST(distance_text AS DECIMAL(10,1)) END AS DISTANCIA,
     CASE WHEN regexp_full_match(start_padded,
         '(0[1-9]|1[0-2])-[0-9]{2}-[0-9]{4} ([01][0-9]|2[0-3]):[0-5][0-9]')
+        AND substr(start_padded, 7, 4) <> '0000'
       THEN CAST(try_strptime(substr(start_padded, 1, 10), '%m-%d-%Y') AS DATE) END AS DT_REFE,
     DATA_INICIO AS start_raw,
     DISTANCIA AS distance_raw,
