@@ -42,9 +42,11 @@ def test_cleaning_is_one_codegen_stage_without_shuffle(spark, data_root):
     assert "* Project" in text
 
 
-def test_upload_landing_has_no_python(spark, data_root):
+def test_upload_landing_has_no_python_and_no_sort_aggregate(spark, data_root):
     text = _formatted(from_files.trips_ingest_rejects(spark, f"{data_root}/sf0.001"))
     assert "EvalPython" not in text
+    # Header layouts are reduced with integer aggregates, which hash-aggregate.
+    assert "SortAggregate" not in text
 
 
 def test_upload_report_reads_the_lines_once(spark, data_root):
