@@ -161,3 +161,15 @@ def test_repeat_of_points_at_the_first_identical_upload(spark):
         rows += [(upload, i + 1, name, at, text) for i, text in enumerate(lines)]
     report = {r.upload_id: r.repeat_of for r in upload_report(_upload(spark, rows)).collect()}
     assert report == {10: None, 11: 10, 12: 10, 13: None, 14: None, 9: 10}
+
+
+def test_a_copied_header_line_does_not_double_records(spark):
+    header = "DATA_INICIO,DATA_FIM,CATEGORIA,LOCAL_INICIO,LOCAL_FIM,DISTANCIA,PROPOSITO"
+    rows = [
+        (5, 1, "c.csv", AT, header),
+        (5, 1, "c.csv", AT, header),
+        (5, 2, "c.csv", AT, "05-27-2025 8:30,,Negocio,A,B,1.5,Lazer"),
+    ]
+    classified = classify_lines(_upload(spark, rows))
+    assert [(r.upload_id, r.line_no) for r in landed_rows(classified).collect()] == [(5, 2)]
+    assert rejected_rows(classified).count() == 0
