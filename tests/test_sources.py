@@ -8,7 +8,7 @@ from pyspark.sql import Row
 
 from waybill.operators.uploads import classify_lines, landed_rows, rejected_rows
 from waybill.plans.refresh import refresh_daily
-from waybill.sources.files import upload_lines_from_files
+from waybill.sources.files import read_trips, upload_lines_from_files
 from waybill.sources.tables import drop_table
 
 HEADER = "DATA_INICIO,DATA_FIM,CATEGORIA,LOCAL_INICIO,LOCAL_FIM,DISTANCIA,PROPOSITO"
@@ -58,3 +58,20 @@ def test_drop_table_keeps_the_data(spark):
     drop_table(spark, table)
     assert not spark.catalog.tableExists(table)
     assert spark.read.parquet(location).count() == 1
+
+
+def test_csv_trips_keep_their_text(spark, tmp_path):
+    path = tmp_path / "trips.csv"
+    # Made-up trips for the test, with stray spaces and an empty field.
+    path.write_text(
+        "DATA_INICIO,CATEGORIA,LOCAL_INICIO,LOCAL_FIM,PROPOSITO,DISTANCIA\n"
+        "05-27-2025 8:30, Negocio ,A,B, Reunião ,12.5\n"
+        "05-27-2025 9:45,Pessoal,C,D,,7.2\n",
+        encoding="utf-8",
+    )
+    rows = read_trips(spark, str(path), "csv").collect()
+    assert [tuple(r) for r in rows] == [
+        ("05-27-2025 8:30", " Negocio ", "A", "B", " Reunião ", "12.5"),
+        ("05-27-2025 9:45", "Pessoal", "C", "D", None, "7.2"),
+    ]
+    assert all(t == "string" for _, t in read_trips(spark, str(path), "csv").dtypes)
