@@ -32,35 +32,56 @@ def _parser() -> argparse.ArgumentParser:
     sub = parser.add_subparsers(dest="job", required=True)
 
     def trips_args(p: argparse.ArgumentParser) -> None:
-        p.add_argument("--trips", required=True, help="landed trips: a path, or a table name with --format table")
-        p.add_argument("--format", default="parquet", help="parquet (default), csv, table, or any Spark source")
+        p.add_argument(
+            "--trips", required=True, help="landed trips: a path, or a table name with --format table"
+        )
+        p.add_argument(
+            "--format", default="parquet", help="parquet (default), csv, table, or any Spark source"
+        )
         p.add_argument("--table", default=DAILY_TABLE, help="curated table (layer.name)")
 
     refresh = sub.add_parser("refresh", help="recompute and replace the whole curated table")
     trips_args(refresh)
-    refresh.add_argument("--strict", action="store_true", help="fail on unreadable starts or distances")
+    refresh.add_argument(
+        "--strict", action="store_true", help="fail on unreadable starts or distances"
+    )
 
     merge = sub.add_parser("merge", help="upsert the fresh daily summary by day")
     trips_args(merge)
 
     incremental = sub.add_parser("incremental", help="recompute days touched since a landing time")
     trips_args(incremental)
-    incremental.add_argument("--since", required=True, help="ISO time with offset, e.g. 2025-07-01T00:00:00+00:00")
+    incremental.add_argument(
+        "--since", required=True, help="ISO time with offset, e.g. 2025-07-01T00:00:00+00:00"
+    )
 
-    land = sub.add_parser("land", help="land uploaded files as the raw trip table and its quarantine")
+    land = sub.add_parser(
+        "land", help="land uploaded files as the raw trip table and its quarantine"
+    )
     source = land.add_mutually_exclusive_group(required=True)
-    source.add_argument("--lines", help="Parquet of uploaded lines (upload_id, line_no, file_name, uploaded_at, line)")
+    source.add_argument(
+        "--lines",
+        help="Parquet of uploaded lines (upload_id, line_no, file_name, uploaded_at, line)",
+    )
     source.add_argument("--files", help="folder of uploaded CSV files")
     land.add_argument("--raw-table", default=RAW_TABLE)
     land.add_argument("--rejects-table", default=REJECTS_TABLE)
-    land.add_argument("--publish", action="store_true", help="then publish the daily summary of the landed trips")
+    land.add_argument(
+        "--publish", action="store_true", help="then publish the daily summary of the landed trips"
+    )
     land.add_argument("--table", default=DAILY_TABLE)
 
-    stream = sub.add_parser("stream-summary", help="keep the curated table current from a folder of landed trips")
-    stream.add_argument("--trips", required=True, help="folder that receives landed trip files (Parquet)")
+    stream = sub.add_parser(
+        "stream-summary", help="keep the curated table current from a folder of landed trips"
+    )
+    stream.add_argument(
+        "--trips", required=True, help="folder that receives landed trip files (Parquet)"
+    )
     stream.add_argument("--checkpoint", required=True, help="checkpoint folder on shared storage")
     stream.add_argument("--table", default=DAILY_TABLE)
-    stream.add_argument("--every", default=None, help="run continuously with this trigger, e.g. '5 minutes'")
+    stream.add_argument(
+        "--every", default=None, help="run continuously with this trigger, e.g. '5 minutes'"
+    )
     return parser
 
 
@@ -91,7 +112,9 @@ def main(argv: list[str] | None = None) -> int:
             else spark.read.parquet(args.lines)
         )
         if args.publish:
-            result = refresh_from_uploads(spark, lines, args.raw_table, args.rejects_table, args.table)
+            result = refresh_from_uploads(
+                spark, lines, args.raw_table, args.rejects_table, args.table
+            )
             print(f"{args.table}: {result.count()} days")
         else:
             landed = land_uploads(spark, lines, args.raw_table, args.rejects_table)
