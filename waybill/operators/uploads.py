@@ -80,7 +80,10 @@ def with_header_layout(frame: DataFrame, header_line: str) -> DataFrame:
     return named.select(
         *frame.columns,
         F.when(F.col("_names").isNotNull(), F.size("_names")).alias("_width"),
-        *[F.array_position("_names", F.lit(c)).cast("int").alias(f"_pos_{c}") for c in UPLOAD_COLUMNS],
+        *[
+            F.array_position("_names", F.lit(c)).cast("int").alias(f"_pos_{c}")
+            for c in UPLOAD_COLUMNS
+        ],
     )
 
 
@@ -150,7 +153,15 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         for c in UPLOAD_COLUMNS
     ]
     return classified.select(
-        "upload_id", "line_no", "file_name", "uploaded_at", "line", "text", "kind", "reason", *values
+        "upload_id",
+        "line_no",
+        "file_name",
+        "uploaded_at",
+        "line",
+        "text",
+        "kind",
+        "reason",
+        *values,
     )
 
 

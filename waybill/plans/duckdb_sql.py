@@ -93,7 +93,8 @@ SELECT start_raw AS DATA_INICIO, distance_raw AS DISTANCIA, ARQUIVO,
        (start_raw IS NOT NULL AND DT_REFE IS NULL) AS bad_start,
        (distance_raw IS NOT NULL AND DISTANCIA IS NULL) AS bad_distance
 FROM cleaned
-WHERE (start_raw IS NOT NULL AND DT_REFE IS NULL) OR (distance_raw IS NOT NULL AND DISTANCIA IS NULL)
+WHERE (start_raw IS NOT NULL AND DT_REFE IS NULL)
+   OR (distance_raw IS NOT NULL AND DISTANCIA IS NULL)
 """
 
 DAILY_TRIP_COUNT_SQL = CLEANED_TRIPS_CTE + """

@@ -36,7 +36,10 @@ def land_uploads(
     raw_table: str = RAW_TABLE,
     rejects_table: str = REJECTS_TABLE,
 ) -> DataFrame:
-    """Parse uploaded lines, replace the raw trip table and its quarantine, read the raw table back."""
+    """Parse uploaded lines, replace the raw trip table and its quarantine; read the raw table.
+
+    Every non-header, non-empty line lands in exactly one of the two tables.
+    """
     ensure_layers(spark, RAW_LAYER)
     ensure_table(spark, raw_table, LANDED_UPLOAD_SCHEMA)
     ensure_table(spark, rejects_table, REJECTS_SCHEMA)
