@@ -21,11 +21,16 @@ from waybill.llm.tables import settle
 from waybill.llm.words import mix, text_parts, words_of
 
 RUN = 5
-BANDS = 12
-DRAWS_PER_BAND = 3
+#: Texts of similarity 0.8 agree in all draws of a band with probability 0.8**5, so they miss each other in
+#: all bands once in 2,800 times. Texts that only share a passage hardly ever agree in one.
+BANDS = 20
+DRAWS_PER_BAND = 5
 #: Share of all texts from which on a run counts as common. Runs of fewer texts all weigh the same.
 COMMON = 0.01
 
+#: Draws from a gamma distribution of shape 2, to be picked by chance.
+_STEPS = np.random.default_rng(0).gamma(2, size=1 << 16).astype(np.float32)
+
 
 def _runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The different word runs of each text: row, hash and number of times, by row."""
@@ -88,17 +93,19 @@ def _draws(hashes: np.ndarray, log_weights: np.ndarray, starts: np.ndarray) -> I
     A run of weight w gets a point t on a grid in log w of random step and offset, and a random
     arrival time that falls with the weight at that point. The earliest run is drawn, with t.
     """
-    unit = np.float32(2**-16)
+    unit, half = np.float32(2**-16), np.float32(0.5)
     log_weights = log_weights.astype(np.float32)
     rows = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(hashes)))
     for k in range(BANDS * DRAWS_PER_BAND):
-        bits = mix(hashes + np.uint64((k + 1) * 0x9E3779B97F4A7C15 % (1 << 64)))
-        parts = bits.view(np.uint16).reshape(-1, 4).astype(np.float32)
-        parts = (parts + np.float32(0.5)) * unit
-        offset = ((bits * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(48)).astype(np.float32) * unit
-        step = -np.log(parts[:, 0] * parts[:, 1])
+        bits = (hashes ^ np.uint64((k + 1) * 0x9E3779B97F4A7C15 % (1 << 64))) * np.uint64(0xD6E8FEB86659FD93)
+        bits ^= bits >> np.uint64(32)
+        bits *= np.uint64(0xC2B2AE3D27D4EB4F)
+        bits ^= bits >> np.uint64(29)
+        parts = bits.view(np.uint16).reshape(-1, 4)
+        step, offset = _STEPS[parts[:, 0]], parts[:, 1] * unit
         point = np.floor(log_weights / step + offset)
-        arrival = np.log(-np.log(parts[:, 2] * parts[:, 3])) - step * (point - offset + 1)
+        wait = (parts[:, 2] + half) * (parts[:, 3] + half)
+        arrival = np.log(-np.log(wait * unit * unit)) - step * (point - offset + 1)
         first = np.flatnonzero(arrival == np.minimum.reduceat(arrival, starts)[rows])
         first = first[np.searchsorted(rows[first], np.arange(len(starts)))]
         yield mix(hashes[first] ^ (point[first].astype(np.int64).view(np.uint64) << np.uint64(20)))
