@@ -136,8 +136,8 @@ def test_bad_flags_treat_null_as_missing(spark):
 
 def test_clean_trips_matches_the_worked_example(spark):
     rows = [
-        ("05-27-2025 8:30", " Negocio ", "A", "B", " Reunião ", "12.5"),
-        ("05-27-2025 9:45", "Pessoal", "C", "D", "Lazer", "7.2"),
+        ("02-29-2024 0:05", "Pessoal  ", "Porto", None, "\tFeira", "48.25"),
+        ("12-31-2023 23:59", None, " Faro", "Évora", "  Reunião", "1,5"),
     ]
     schema = "DATA_INICIO string, CATEGORIA string, LOCAL_INICIO string, LOCAL_FIM string, PROPOSITO string, DISTANCIA string"
     cleaned = clean_trips(spark.createDataFrame(rows, schema))
@@ -148,8 +148,8 @@ def test_clean_trips_matches_the_worked_example(spark):
     assert dict(cleaned.dtypes)["DT_REFE"] == "date"
     got = [tuple(r) for r in cleaned.collect()]
     assert got == [
-        ("05-27-2025 08:30", "Negocio", "A", "B", "Reunião", Decimal("12.5"), dt.date(2025, 5, 27)),
-        ("05-27-2025 09:45", "Pessoal", "C", "D", "Lazer", Decimal("7.2"), dt.date(2025, 5, 27)),
+        ("02-29-2024 00:05", "Pessoal", "Porto", None, "\tFeira", Decimal("48.3"), dt.date(2024, 2, 29)),
+        ("12-31-2023 23:59", None, " Faro", "Évora", "Reunião", None, dt.date(2023, 12, 31)),
     ]
 
 

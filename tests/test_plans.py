@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from waybill.operators.uploads import classify_lines, landed_rows
 from waybill.plans import from_files
 
 
@@ -54,3 +55,31 @@ def test_upload_report_reads_the_lines_once(spark, data_root):
     frame.collect()
     final = _formatted(frame).split("== Initial Plan ==")[0]
     assert "ReusedExchange" in final
+
+
+def test_a_hot_upload_is_split_in_the_header_join(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    header = "DATA_INICIO,DATA_FIM,CATEGORIA,LOCAL_INICIO,LOCAL_FIM,DISTANCIA,PROPOSITO"
+    lines = spark.range(0, 60_000, 1, 8).selectExpr(
+        "if(id < 50000, 0, id div 100) AS upload_id",
+        "cast(if(id < 50000, id, id % 100) + 1 AS int) AS line_no",
+        "'f.csv' AS file_name",
+        "timestamp'2024-01-01' AS uploaded_at",
+        f"if(if(id < 50000, id, id % 100) = 0, '{header}', concat(sha2(string(id), 256), ',,,,,,')) AS line",
+    )
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        landed = landed_rows(classify_lines(lines))
+        landed.collect()
+        assert "skew=true" in _plan(landed)
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

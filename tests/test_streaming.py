@@ -79,12 +79,32 @@ def test_closed_days_drop_late_trips(spark, tmp_path):
         delivery.write.mode("append").parquet(landing)
         stream = spark.readStream.schema(on_time.schema).parquet(landing)
         start_closed_day_stream(stream, checkpoint, out, lateness="1 day").awaitTermination()
-    # Days 1-4 closed (the latest day seen is 6, less one day of lateness);
-    # the late trip for day 1 was dropped, so day 1 keeps its on-time values.
-    expected = daily_summary(on_time).where(F.col("DT_REFE") <= F.lit("2024-03-04").cast("date"))
+    # Days 1-4 closed (the latest day seen is 6, less one day of lateness). Half
+    # of the first delivery landed 20 days late: it is dropped even though its
+    # days were still open, and so is the late trip of the second delivery.
+    day = F.to_date(F.substring("DATA_INICIO", 1, 10), "MM-dd-yyyy")
+    in_time = on_time.where(F.datediff("CARGA_EM", day) <= 1)
+    assert 0 < in_time.count() < on_time.count()
+    expected = daily_summary(in_time).where(F.col("DT_REFE") <= F.lit("2024-03-04").cast("date"))
     assert _bag(spark.read.parquet(out).select(*expected.columns)) == _bag(expected)
 
 
+def test_starts_typed_years_ahead_close_no_day(spark, tmp_path):
+    on_time = _trips(spark, n_days=5).where(F.col("DATA_INICIO").isNotNull())
+    ahead = spark.createDataFrame(
+        [(f"01-01-{year} 8:00", "Negocio", "A", "B", "Reunião", "1", dt.datetime(2024, 3, 1)) for year in (2037, 2204)], RAW
+    )
+    outputs = []
+    for name, first in (("plain", on_time), ("ahead", ahead.union(on_time))):
+        landing, checkpoint, out = (str(tmp_path / name / p) for p in ("landing", "ck", "out"))
+        for delivery in (first, on_time):
+            delivery.write.mode("append").parquet(landing)
+            stream = spark.readStream.schema(on_time.schema).parquet(landing)
+            start_closed_day_stream(stream, checkpoint, out, lateness="1 day").awaitTermination()
+        outputs.append(_bag(spark.read.parquet(out)))
+    assert outputs[0] and outputs[0] == outputs[1]
+
+
 def test_upload_stream_equals_the_batch_landing(spark, tmp_path):
     header = "DATA_INICIO,DATA_FIM,CATEGORIA,LOCAL_INICIO,LOCAL_FIM,DISTANCIA,PROPOSITO"
     rows = []

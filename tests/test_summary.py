@@ -62,9 +62,10 @@ def _bag(frame):
 
 def test_worked_example_from_cleaned_rows(spark):
     rows = [
-        ("05-27-2025 08:30", "Negocio", "A", "B", "Reunião", 12.5, "2025-05-27"),
-        ("05-27-2025 09:45", "Pessoal", "C", "D", "Lazer", 7.2, "2025-05-27"),
-        ("05-28-2025 10:00", "Negocio", "E", "F", "Reunião", 15.0, "2025-05-28"),
+        ("02-29-2024 00:05", "Pessoal", "Porto", "Faro", "Feira", 48.3, "2024-02-29"),
+        ("02-29-2024 17:40", "Pessoal", "Faro", "Porto", None, 52.0, "2024-02-29"),
+        ("02-29-2024 18:10", "Outros", "Porto", "Porto", "Reunião", None, "2024-02-29"),
+        ("03-01-2024 07:00", "Negocio", "Porto", "Braga", "Reunião", 0.4, "2024-03-01"),
     ]
     schema = (
         "DATA_INICIO string, CATEGORIA string, LOCAL_INICIO string, LOCAL_FIM string, "
@@ -72,8 +73,8 @@ def test_worked_example_from_cleaned_rows(spark):
     )
     wide = summarize_days(spark.createDataFrame(rows, schema))
     assert _bag(conform_types(wide).select(*DAILY_COLUMNS)) == [
-        (dt.date(2025, 5, 27), 2, 1, 1, D("12.5"), D("7.2"), D("9.9"), 1, 1),
-        (dt.date(2025, 5, 28), 1, 1, 0, D("15.0"), D("15.0"), D("15.0"), 1, 0),
+        (dt.date(2024, 2, 29), 3, 0, 2, D("52.0"), D("48.3"), D("50.2"), 1, 1),
+        (dt.date(2024, 3, 1), 1, 1, 0, D("0.4"), D("0.4"), D("0.4"), 1, 0),
     ]
 
 

@@ -22,7 +22,6 @@ from waybill.sources.tables import (
     describe_columns,
     describe_table,
     list_layer_tables,
-    publish_history,
     read_table,
 )
 
@@ -151,12 +150,16 @@ def test_extended_description_shows_comments_and_snapshot_location(spark):
     assert rows["Provider"][0] == "parquet"
 
 
-def test_publish_history_lists_every_snapshot(spark):
+def test_strict_refresh_of_no_trips_leaves_no_rows(spark):
     table = _table()
     refresh_daily(spark, _trips(spark, GOOD), table)
-    refresh_daily(spark, _trips(spark, GOOD[:1]), table)
-    history = publish_history(spark, table).collect()
-    assert len(history) == 3
-    current = [r for r in history if r.is_current]
-    assert [r.rows for r in current] == [1]
-    assert sorted(r.rows for r in history) == [0, 1, 2]
+    assert refresh_daily(spark, _trips(spark, GOOD).limit(0), table, strict=True).count() == 0
+
+
+def test_refresh_reads_distances_with_extreme_exponents(spark):
+    rows = [("01-15-2024 8:30", "Negocio", "P", "Q", None, d) for d in ("0e39", "1e-999999999", "1e999999999", "2.5e1")]
+    frame = spark.createDataFrame(
+        rows, "DATA_INICIO string, CATEGORIA string, LOCAL_INICIO string, LOCAL_FIM string, PROPOSITO string, DISTANCIA string"
+    )
+    row = refresh_daily(spark, frame, _table()).first()
+    assert (row.QT_CORR, str(row.VL_MAX_DIST), str(row.VL_MIN_DIST), str(row.VL_AVG_DIST)) == (4, "25.0", "0.0", "8.3")

@@ -173,3 +173,11 @@ def test_a_copied_header_line_does_not_double_records(spark):
     classified = classify_lines(_upload(spark, rows))
     assert [(r.upload_id, r.line_no) for r in landed_rows(classified).collect()] == [(5, 2)]
     assert rejected_rows(classified).count() == 0
+
+
+def test_a_line_with_very_many_fields_is_set_aside(spark):
+    header = "DATA_INICIO,DATA_FIM,CATEGORIA,LOCAL_INICIO,LOCAL_FIM,DISTANCIA,PROPOSITO"
+    lines = [(7, 1, "w.csv", AT, header), (7, 2, "w.csv", AT, "," * 100_000), (7, 3, "w.csv", AT, 'a,' * 50_000 + '"')]
+    frame = spark.createDataFrame(lines, "upload_id long, line_no int, file_name string, uploaded_at timestamp, line string")
+    reasons = {r.line_no: r.reason for r in classify_lines(frame).where("kind = 'reject'").collect()}
+    assert reasons == {2: "field_count", 3: "bad_quote"}

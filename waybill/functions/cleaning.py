@@ -73,10 +73,16 @@ def parse_distance(distance: Column | str) -> Column:
     Outer control characters and spaces are ignored. Anything that is not a
     plain number (comma decimals, ``NaN``, letters, a Unicode minus, non-ASCII
     digits) is NULL, and so is a value that needs more than nine integer
-    digits once rounded.
+    digits once rounded. Exponents of any size are read: the magnitude is looked
+    at as a double first, and only numbers of ordinary size are read as decimals.
     """
     text = _col(distance)
-    return F.when(text.rlike(_NUMBER_TEXT), text.try_cast(DISTANCE_TYPE))
+    size = F.abs(text.try_cast("double"))
+    number = (
+        F.when(size < 0.04, F.lit(0).cast(DISTANCE_TYPE))
+        .when(size < 1e10, text.try_cast(DISTANCE_TYPE))
+    )
+    return F.when(text.rlike(_NUMBER_TEXT), number)
 
 
 def trim_spaces(label: Column | str) -> Column:

@@ -29,8 +29,9 @@ from waybill.schemas import UPLOAD_COLUMNS
 # One field: quoted (possessive, so long texts never backtrack), unquoted
 # (must not start with a quote), or empty.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|'
-# A whole record, tested on the line with a comma put in front of it.
-_RECORD = r"^(?:,(?:" + _FIELD + r"))+\z"
+# A whole record, tested on the line with a comma put in front of it. The
+# repeat is possessive, so a line of any number of fields needs no more stack.
+_RECORD = r"^(?:,(?:" + _FIELD + r"))++\z"
 # Each field, found after its leading comma.
 _FIELD_AFTER_COMMA = r",(" + _FIELD + r")"
 
@@ -96,7 +97,11 @@ def _headers(lines: DataFrame) -> DataFrame:
     layout_columns = ["_width"] + [f"_pos_{c}" for c in UPLOAD_COLUMNS]
     firsts = lines.where(F.col("line_no") == 1).select("upload_id", "line")
     layouts = with_header_layout(firsts, "line")
-    return layouts.groupBy("upload_id").agg(*[F.min(c).alias(c) for c in layout_columns])
+    reduced = layouts.groupBy("upload_id").agg(*[F.min(c).alias(c) for c in layout_columns])
+    # Spark splits a hot upload's records in the join only if both sides come from
+    # an exchange, not from an aggregate. Dealing out these few rows by another key
+    # first makes the join exchange them again.
+    return reduced.repartition(F.hash("upload_id"))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

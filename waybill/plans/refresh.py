@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.cleaning import is_bad_distance, is_bad_start
@@ -78,23 +78,22 @@ def refresh_daily(
     With ``strict=False`` unreadable starts and distances become NULL (the
     trip still counts, in the NULL day or without a distance). With
     ``strict=True`` any such value fails the run with ``BadTripsError``
-    carrying the number of bad rows, before the table is touched; the check
-    rides on the same scan as the summary.
+    carrying the number of bad rows, before the table is touched; they are
+    counted per day in the same aggregate as the summary.
     """
     prepare_curated_table(spark, table, provider)
     scanned = scan_trips(trips)
     if not strict:
         return publish_daily(spark, daily_summary(scanned), table, provider)
 
-    # The bad rows are counted by an observation on the scan of the same job
-    # that writes the new snapshot; the snapshot is only made visible when the
-    # count is zero, so a refused run leaves the table as it was.
-    check = Observation("unreadable trips")
-    observed = scanned.observe(
-        check, F.count_if(is_bad_start(START) | is_bad_distance(DISTANCE)).alias("bad_rows")
-    )
-    path = stage_snapshot(spark, daily_summary(observed).select(*DAILY_COLUMNS), table, provider)
-    bad_rows = int(check.get.get("bad_rows") or 0)
+    # The count of bad rows is one more column of the staged snapshot, which is
+    # only made visible when the counts add up to zero. The table's readers see
+    # its own columns only.
+    flagged = scanned.withColumn("_bad", is_bad_start(START) | is_bad_distance(DISTANCE))
+    summary = daily_summary(flagged, extra=[F.count_if("_bad").alias("_bad_rows")])
+    path = stage_snapshot(spark, summary, table, provider, extra=["_bad_rows"])
+    staged = spark.read.format(provider).load(path)
+    bad_rows = staged.agg(F.coalesce(F.sum("_bad_rows"), F.lit(0))).first()[0]
     if bad_rows:
         raise BadTripsError(bad_rows)
     point_table_at(spark, table, path)

@@ -12,6 +12,7 @@ column comments live in the catalog and are untouched by the swap.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,15 +106,22 @@ def point_table_at(spark: SparkSession, table: str, path: str) -> None:
 
 
 def stage_snapshot(
-    spark: SparkSession, frame: DataFrame, table: str, provider: str = "parquet"
+    spark: SparkSession,
+    frame: DataFrame,
+    table: str,
+    provider: str = "parquet",
+    extra: Sequence[str] = (),
 ) -> str:
     """Write ``frame`` as a new, not yet visible snapshot of ``table``; return its folder.
 
+    ``extra`` names columns of ``frame`` to write beside the table's own, for checks
+    before the snapshot is used.
+
     ``frame`` is bound by column name and conformed to the table's types
     (checked casts), so bad data fails here, before the table is touched.
     """
     target = table_schema(spark, table)
-    rows = conform_types(frame, target).select(*[f.name for f in target.fields])
+    rows = conform_types(frame, target).select(*[f.name for f in target.fields], *extra)
     path = new_snapshot_path(spark, table)
     write_snapshot(rows, path, provider)
     return path
@@ -154,47 +162,6 @@ def describe_columns(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def publish_history(spark: SparkSession, table: str) -> DataFrame:
-    """Every snapshot written under ``table``'s root: when, how many rows, and which is current.
-
-    Files are listed with Spark's ``binaryFile`` source (their content is not
-    read) and rows are counted by reading the root with the snapshot folders
-    as a partition column, so the work is spread like any other scan.
-    Columns: ``snapshot, written_at, files, rows, is_current``.
-    """
-    root = table_root(spark, table)
-    current = (
-        describe_table(spark, table).where(F.col("col_name") == "Location").first()["data_type"]
-    )
-    snapshot_of = F.regexp_extract(F.col("path"), r"/snapshot=([^/]+)/", 1)
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select(snapshot_of.alias("snapshot"), "modificationTime", "path")
-        .where(F.col("snapshot") != "")
-        .groupBy("snapshot")
-        .agg(
-            F.max("modificationTime").alias("written_at"),
-            F.count_if(F.col("path").endswith(".parquet")).alias("files"),
-        )
-    )
-    rows = (
-        spark.read.schema(table_schema(spark, table))
-        .parquet(root)
-        .groupBy("snapshot")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
-    current_snapshot = current.rstrip("/").rsplit("snapshot=", 1)[-1]
-    return files.join(rows, on="snapshot", how="left").select(
-        "snapshot",
-        "written_at",
-        "files",
-        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
-        (F.col("snapshot") == F.lit(current_snapshot)).alias("is_current"),
-    )
-
-
 def describe_table(spark: SparkSession, table: str) -> DataFrame:
     """Spark's extended description of ``table``: columns with comments, then storage details
     (location, provider, table type) as ``col_name, data_type, comment`` rows."""
