@@ -15,19 +15,35 @@ from waybill.llm.perplexity import classify_quality
 from waybill.llm.pieces import decode_ids, encode_texts
 from waybill.llm.queries import piece_model_path
 from waybill.llm.repeated_lines import delete_repeated_lines
-from waybill.llm.tables import settle
+from waybill.llm.tables import passing_others, settle
+
+
+#: The columns of a document; any others only pass through the stages.
+DOCUMENT = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_well_written(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model of trusted texts does not reject."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return classify_quality(docs, labels, keep_text=True).where("kept").select(*docs.columns)
+
+    @passing_others(*DOCUMENT)
+    def kept(known: DataFrame) -> DataFrame:
+        return classify_quality(known, labels, keep_text=True).where("kept").drop("perplexity", "kept")
+
+    return kept(docs).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines copied from earlier ones; those with nothing left go."""
-    left = delete_repeated_lines(docs).where("deleted_lines = 0 OR text RLIKE '[^\\\\x20\\\\x09-\\\\x0D]'")
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+
+    @passing_others(*DOCUMENT)
+    def left(known: DataFrame) -> DataFrame:
+        cleaned = delete_repeated_lines(known)
+        worded = F.col("text").rlike(r"[^\x20\x09-\x0D]")
+        cleaned = cleaned.where((F.col("deleted_lines") == 0) | worded)
+        return cleaned.withColumn("n_chars", F.length("text").cast("long")).drop("deleted_lines")
+
+    return left(docs).select(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,9 +57,14 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in the order of a mix of sources; those of small sources come more than once."""
-    size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long") + 1
-    mixed = mix_sources(docs.withColumn("size", size), ["doc_id", "size"])
-    return mixed.repartitionByRange("slot").sortWithinPartitions("slot").select(*docs.columns)
+
+    @passing_others(*DOCUMENT)
+    def ordered(known: DataFrame) -> DataFrame:
+        size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long") + 1
+        mixed = mix_sources(known.withColumn("size", size), ["doc_id", "size"])
+        return mixed.repartitionByRange("slot").sortWithinPartitions("slot").drop("size", "slot", "epoch")
+
+    return ordered(docs).select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

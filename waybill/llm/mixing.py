@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.llm.numbering import running_total
-from waybill.llm.tables import settle
+from waybill.llm.tables import passing_others, settle
 
 CYCLE = 1024
 
@@ -53,6 +53,7 @@ def cycle_slots(slots: Mapping[str | None, int]) -> dict[str | None, list[int]]:
     return given
 
 
+@passing_others("doc_id", "source", "size")
 def mix_sources(
     docs: DataFrame,
     order: list[str],

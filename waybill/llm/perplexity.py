@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from waybill.llm.tables import settle
+from waybill.llm.tables import passing_others, settle
 from waybill.llm.words import text_parts
 
 ORDER = 4
@@ -158,8 +158,8 @@ def add_surprise(docs: DataFrame, shards: list[Broadcast], keep_text: bool = Fal
                     if len(table):
                         found = np.minimum(np.searchsorted(table, known), len(table) - 1)
                         values += np.where(table[found] == known, surprise[found], 0)
-                sums = np.bincount(rows, values[place], part.num_rows)
-                columns = [part.column(c) for c in kept] + [pa.array(sums), pa.array(np.diff(starts))]
+                sums = np.bincount(rows, values[place], part.num_rows).astype(np.float64)
+                columns = [part.column(c) for c in kept] + [pa.array(sums, pa.float64()), pa.array(np.diff(starts))]
                 yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     return docs.select(*dict.fromkeys([*kept, "text"])).mapInArrow(score, schema)
@@ -208,6 +208,7 @@ def judge(scored: DataFrame, limits: DataFrame) -> DataFrame:
     return judged.select(*kept, F.exp(padded).alias("perplexity"), F.coalesce(padded <= F.col("limit"), F.lit(True)).alias("kept"))
 
 
+@passing_others("doc_id", "lang", "text")
 def classify_quality(
     docs: DataFrame, labels: DataFrame, keep_text: bool = False, share: float = 0.995, margin: float = 0.05
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waybill.llm.tables import settle
+from waybill.llm.tables import passing_others, settle
 
 _SPACE = r"[\x20\x09-\x0D]"
 _DOC = ["doc_id", "text_hash"]
@@ -94,6 +94,7 @@ def repeated_runs(docs: DataFrame, least_words: int = 10) -> DataFrame:
     return windows.join(first, interval).where(~at.eqNullSafe(F.col("first"))).select(*_DOC, "line", "last")
 
 
+@passing_others("doc_id", "text")
 def delete_repeated_lines(docs: DataFrame, least_words: int = 10) -> DataFrame:
     """``docs`` (doc_id, text) without later copies of line runs of ``least_words`` words or more.
 

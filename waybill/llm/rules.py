@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from waybill.llm.tables import settle
+from waybill.llm.tables import passing_others, settle
 from waybill.llm.words import counts_by_row, text_parts, words_of
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -171,6 +171,7 @@ def robust_distances(
     return measured(estimates).drop("_group")
 
 
+@passing_others("lang", "source", "text")
 def judge_quality(
     docs: DataFrame,
     text: str = "text",

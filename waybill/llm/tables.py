@@ -1,11 +1,14 @@
-"""Intermediate tables that outlive a lost executor."""
+"""Intermediate tables that outlive a lost executor, and columns that only pass through."""
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,3 +34,26 @@ def settle(frame: DataFrame) -> DataFrame:
     path = f"{shared_folder(spark)}/waybill-{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def passing_others(*used: str) -> Callable:
+    """Make an operator see only the columns ``used`` of its first argument.
+
+    All others go through it as one struct and come back after its own columns, so they can have
+    any names. One named like a column of the result is replaced by that.
+    """
+
+    def wrap(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @functools.wraps(operator)
+        def run(docs: DataFrame, *args, **kwargs) -> DataFrame:
+            others = [c for c in docs.columns if c not in used]
+            if not others:
+                return operator(docs, *args, **kwargs)
+            packed = F.struct(*[F.col(f"`{c}`") for c in others]).alias("_others")
+            result = operator(docs.select(*[c for c in docs.columns if c in used], packed), *args, **kwargs)
+            own = [c for c in result.columns if c != "_others"]
+            return result.select(*own, *[F.col("_others")[c].alias(c) for c in others if c not in own])
+
+        return run
+
+    return wrap

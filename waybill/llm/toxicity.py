@@ -25,11 +25,11 @@ from waybill.llm.tables import settle
 from waybill.llm.words import LETTERS, Words, text_parts, words_of
 
 #: Lengths of word beginnings, in bytes, that are tried beside whole words.
-BEGINNINGS = (4, 5, 6, 8)
+BEGINNINGS = (4, 5, 6, 7, 8)
 #: Texts of each label that training reads at most.
 TRAINING_TEXTS = 10_000
 #: Standard errors by which a word's log-odds ratio must lie above zero.
-LEAST_Z = 2.3
+LEAST_Z = 1.9
 #: Least log-odds ratio of a telling word; longer texts alone make common words differ by less.
 LEAST_RATIO = 4.0
 

@@ -66,8 +66,15 @@ class Words:
     sums: np.ndarray
 
     def beginnings(self, length: int) -> np.ndarray:
-        """Hash of each word's first ``length`` bytes, or of the whole word if it is shorter."""
-        return _hashes(self.sums, self.starts, np.minimum(self.ends, self.starts + length))
+        """Hash of each word's first ``length`` bytes if more follow, else of the whole word.
+
+        A beginning is told apart from a word that consists of it.
+        """
+        cut = self.starts + length
+        longer = self.ends > cut
+        hashes = self.hashes.copy()
+        hashes[longer] = ~_hashes(self.sums, self.starts[longer], cut[longer])
+        return hashes
 
     @property
     def first(self) -> np.ndarray:
