@@ -59,16 +59,20 @@ def common_runs(texts: DataFrame) -> dict[str, np.ndarray]:
     chunk of its texts, with their counts there. A run that is common overall is so in some
     chunk, and what is missed in the others is under COMMON of all texts. At most 1 / COMMON
     times the mean number of runs of a text are common, which bounds the result.
+
+    Of a chunk's texts that agree in their smallest hash only one is counted. These are mostly near
+    copies, and a large group of copies would else make its own words common, and its few changed
+    words weigh the more.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts_held, held = 0, []
+        texts_held, held, seen = 0, [], set()
         for batch in batches:
             if batch.num_rows >= 1000 and held:  # a small last batch joins the one before
                 yield _common(texts_held, held)
-                texts_held, held = 0, []
+                texts_held, held, seen = 0, [], set()
             texts_held += batch.num_rows
-            held += [_runs(part.column("text"))[1] for part in text_parts(batch, "text")]
+            held += [_runs_of_new(part.column("text"), seen) for part in text_parts(batch, "text")]
         if held:
             yield _common(texts_held, held)
 
@@ -81,6 +85,19 @@ def common_runs(texts: DataFrame) -> dict[str, np.ndarray]:
     }
 
 
+def _runs_of_new(texts: pa.Array, seen: set[int]) -> np.ndarray:
+    """The runs of the texts whose smallest hash is not in ``seen``, which it joins."""
+    rows, hashes, _ = _runs(texts)
+    if not len(rows):
+        return hashes
+    starts = np.flatnonzero(np.diff(rows, prepend=-1))
+    new = []
+    for smallest in np.minimum.reduceat(mix(hashes), starts).tolist():
+        new.append(smallest not in seen)
+        seen.add(smallest)
+    return hashes[np.repeat(new, np.diff(starts, append=len(rows)))]
+
+
 def _common(texts: int, held: list[np.ndarray]) -> pa.RecordBatch:
     runs, times = np.unique(np.concatenate(held), return_counts=True)
     often = times >= max(2, COMMON * texts)
@@ -159,8 +176,17 @@ def near_copy_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
     signed = settle(rows.mapInArrow(sign, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key binary, bands array<long>"))
     texts = signed.where(F.size("bands") > 0).select("text_key", "bands").dropDuplicates(["text_key"])
     banded = settle(texts.select("text_key", F.explode("bands").alias("band")))
-    leaders = banded.groupBy("band").agg(F.min("text_key").alias("leader"), F.count(F.lit(1)).alias("n"))
-    members = settle(banded.join(settle(leaders.where("n > 1").drop("n")), "band"))
+    sizes = settle(banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    shared = settle(banded.join(sizes, "band"))
+    # A band is led by its text that shares most bands with others: of copies of one text, most
+    # likely the text itself, to which each copy is closer than to other copies.
+    central = settle(shared.groupBy("text_key").agg(F.sum("n").alias("shares")))
+    leaders = shared.join(central, "text_key").groupBy("band").agg(
+        F.max(F.struct("shares", "text_key")).alias("most")
+    )
+    members = settle(
+        shared.drop("n").join(settle(leaders.select("band", F.col("most.text_key").alias("leader"))), "band")
+    )
     wanted = members.select("text_key").distinct()
     compared = settle(rows.select("text_key", "text").join(wanted, "text_key").dropDuplicates(["text_key"]))
 
