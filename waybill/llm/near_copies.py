@@ -3,7 +3,8 @@
 Texts are compared by their runs of five words, weighted by how often a text has a run and by how
 few texts share it. Consistent weighted sampling draws a few runs from each text such that two
 texts draw the same one with a probability equal to their weighted Jaccard similarity. Texts
-that agree in a whole band of draws are candidates; their similarity is then computed exactly.
+that agree in a whole band of draws are candidates; their similarity is then computed exactly,
+unless all draws together show that it is far too low.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.llm.components import connected_components
@@ -28,6 +29,10 @@ DRAWS_PER_BAND = 5
 #: Share of all texts from which on a run counts as common. Runs of fewer texts all weigh the same.
 COMMON = 0.01
 
+#: Texts compared with each other at once, and their bytes; larger groups are compared in blocks.
+BLOCK_TEXTS = 500
+BLOCK_BYTES = 16_000_000
+
 #: Draws from a gamma distribution of shape 2, to be picked by chance.
 _STEPS = np.random.default_rng(0).gamma(2, size=1 << 16).astype(np.float32)
 
@@ -128,32 +133,47 @@ def _draws(hashes: np.ndarray, log_weights: np.ndarray, starts: np.ndarray) -> I
         yield mix(hashes[first] ^ (point[first].astype(np.int64).view(np.uint64) << np.uint64(20)))
 
 
-def _sign(texts: pa.Array, common: dict[str, np.ndarray]) -> pa.ListArray:
-    """For each text one number a band; texts are alike in a band if they drew the same there."""
+def _sign(texts: pa.Array, common: dict[str, np.ndarray]) -> tuple[pa.ListArray, pa.Array]:
+    """For each text one number a band, and one byte a draw.
+
+    Texts are alike in a band if they drew the same there. Equal bytes tell how many draws agree.
+    """
     rows, hashes, times = _runs(texts)
     present, starts = np.unique(rows, return_index=True)
     bands = np.zeros((len(present), BANDS), dtype=np.uint64)
+    marks = np.zeros((len(texts), BANDS * DRAWS_PER_BAND), dtype=np.uint8)
     if len(present):
         weights = np.log(np.maximum(_weights(hashes, times, common), 1e-6))
         for k, drawn in enumerate(_draws(hashes, weights, starts)):
             band = k // DRAWS_PER_BAND
             bands[:, band] = mix(bands[:, band] * np.uint64(31) + drawn + np.uint64(band))
+            marks[present, k] = drawn & np.uint64(255)
     sizes = np.zeros(len(texts) + 1, dtype=np.int32)
     sizes[present + 1] = BANDS
-    return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes, dtype=np.int32)), pa.array(bands.ravel().view(np.int64)))
+    listed = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes, dtype=np.int32)), pa.array(bands.ravel().view(np.int64)))
+    return listed, pa.array([row.tobytes() for row in marks], pa.binary())
 
 
-def similarity(left: str, right: str, common: dict[str, np.ndarray]) -> float:
-    """Weighted Jaccard similarity of two texts' word runs; 0 if neither has a word."""
-    rows, hashes, times = _runs(pa.array([left, right], pa.string()))
+def _weighted_runs(texts: pa.Array, common: dict[str, np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each text its different runs, sorted by hash, and their weights."""
+    rows, hashes, times = _runs(texts)
     weights = _weights(hashes, times, common)
-    split = int(np.searchsorted(rows, 1))
-    _, a, b = np.intersect1d(hashes[:split], hashes[split:], assume_unique=True, return_indices=True)
-    shared = float(np.minimum(weights[:split][a], weights[split:][b]).sum())
-    total = float(weights.sum()) - shared
+    bounds = np.searchsorted(rows, np.arange(1, len(texts)))
+    return list(zip(np.split(hashes, bounds), np.split(weights, bounds), strict=True))
+
+
+def _jaccard(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> float:
+    _, a, b = np.intersect1d(left[0], right[0], assume_unique=True, return_indices=True)
+    shared = float(np.minimum(left[1][a], right[1][b]).sum())
+    total = float(left[1].sum() + right[1].sum()) - shared
     return shared / total if total > 0 else 0.0
 
 
+def similarity(left: str, right: str, common: dict[str, np.ndarray]) -> float:
+    """Weighted Jaccard similarity of two texts' word runs; 0 if neither has a word."""
+    return _jaccard(*_weighted_runs(pa.array([left, right], pa.string()), common))
+
+
 def near_copy_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): ``doc_id``, ``text_key``, ``group_id`` and ``kept``.
 
@@ -170,11 +190,12 @@ def near_copy_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_parts(batch, "text"):
-                columns = [part.column("doc_id"), part.column("text_key"), _sign(part.column("text"), common)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "bands"])
+                columns = [part.column("doc_id"), part.column("text_key"), *_sign(part.column("text"), common)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "bands", "marks"])
 
-    signed = settle(rows.mapInArrow(sign, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key binary, bands array<long>"))
-    texts = signed.where(F.size("bands") > 0).select("text_key", "bands").dropDuplicates(["text_key"])
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    signed = settle(rows.mapInArrow(sign, f"doc_id {id_type}, text_key binary, bands array<long>, marks binary"))
+    texts = signed.where(F.size("bands") > 0).select("text_key", "bands", "marks").dropDuplicates(["text_key"])
     banded = settle(texts.select("text_key", F.explode("bands").alias("band")))
     sizes = settle(banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
     shared = settle(banded.join(sizes, "band"))
@@ -187,13 +208,13 @@ def near_copy_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
     members = settle(
         shared.drop("n").join(settle(leaders.select("band", F.col("most.text_key").alias("leader"))), "band")
     )
-    wanted = members.select("text_key").distinct()
+    wanted = texts.select("text_key", "marks").join(members.select("text_key").distinct(), "text_key")
     compared = settle(rows.select("text_key", "text").join(wanted, "text_key").dropDuplicates(["text_key"]))
 
-    # Comparing each text with its band's leader settles most groups without comparing all pairs.
-    pairs = members.where("text_key <> leader").select(F.col("leader").alias("a"), F.col("text_key").alias("b"))
-    links = settle(_similar(pairs.distinct(), compared, common, least))
-    links = links.union(_similar(_open_pairs(members, connected_components(links)), compared, common, least))
+    # Comparing each text with its leaders settles most groups without comparing all their texts.
+    led = settle(members.where("text_key <> leader").select("leader", "text_key").distinct())
+    links = settle(_similar(led.select(F.col("leader").alias("a"), F.col("text_key").alias("b")), compared, common, least))
+    links = links.union(_links_of_led(led, connected_components(links), compared, common, least))
     groups = connected_components(links)
     joined = signed.join(groups, signed["text_key"] == groups["node"], "left").select(
         "doc_id", "text_key", F.coalesce("component", "text_key").alias("component"), (F.size("bands") > 0).alias("worded")
@@ -207,22 +228,84 @@ def near_copy_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
     )
 
 
-def _open_pairs(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of texts that share a band but, so far, no group.
+def _links_of_led(
+    led: DataFrame, groups: DataFrame, texts: DataFrame, common: dict[str, np.ndarray], least: float
+) -> DataFrame:
+    """Links (a, b) that join texts of the same leader which, so far, are in different groups.
 
-    In each band the largest group stays as it is; every other text is paired with the texts of
-    other groups. Bands with a single group have no such pairs.
+    Of each leader's texts the largest group stays as it is; every other text is compared with all
+    texts of other groups. Both sides are cut into blocks, and each pair of blocks is one
+    piece of work of bounded size. It returns only links that join groups, so at most one a text.
     """
-    placed = members.join(groups, members["text_key"] == groups["node"], "left").select(
-        "band", "text_key", "leader", F.coalesce("component", "text_key").alias("component")
+    placed = led.join(groups, led["text_key"] == groups["node"], "left").select(
+        "leader", "text_key", F.coalesce("component", "text_key").alias("component")
+    )
+    placed = settle(placed.join(texts.select("text_key", F.octet_length("text").cast("long").alias("bytes")), "text_key"))
+    sizes = placed.groupBy("leader", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("bytes"))
+    whole = sizes.groupBy("leader").agg(
+        F.max(F.struct("n", "component", "bytes")).alias("main"),
+        F.sum("n").alias("n"),
+        F.sum("bytes").alias("all_bytes"),
+        F.count(F.lit(1)).alias("groups"),
     )
-    placed = settle(placed)
-    sizes = placed.groupBy("band", "component").count()
-    largest = sizes.groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count(F.lit(1)).alias("n"))
-    mixed = settle(placed.join(settle(largest.where("n > 1").drop("n")), "band"))
-    rest = mixed.where("component <> main").select("band", F.col("text_key").alias("x"), F.col("component").alias("own"))
-    pairs = mixed.join(rest, "band").where("component <> own AND text_key <> leader AND x <> leader")
-    return pairs.select(F.least("x", "text_key").alias("a"), F.greatest("x", "text_key").alias("b")).distinct()
+
+    def blocks(n: Column, size: Column) -> Column:
+        return F.ceil(F.greatest(n / BLOCK_TEXTS, size / BLOCK_BYTES)).cast("int")
+
+    cut = whole.where("groups > 1").select(
+        "leader",
+        F.col("main.component").alias("main"),
+        blocks(F.col("n") - F.col("main.n"), F.col("all_bytes") - F.col("main.bytes")).alias("rest_blocks"),
+        blocks(F.col("n"), F.col("all_bytes")).alias("all_blocks"),
+    )
+    mixed = settle(placed.drop("bytes").join(settle(cut), "leader"))
+
+    def own(count: str) -> Column:
+        return F.pmod(F.hash("text_key"), F.col(count))
+
+    def each(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    columns = ["leader", "text_key", "component"]
+    rest = mixed.where("component <> main").select(
+        *columns, F.lit(True).alias("rest"), own("rest_blocks").alias("x"), each("all_blocks").alias("y")
+    )
+    every = mixed.select(*columns, F.lit(False).alias("rest"), each("rest_blocks").alias("x"), own("all_blocks").alias("y"))
+
+    def link(block: pa.Table) -> pa.Table:
+        return _link_block(block, common, least)
+
+    return rest.union(every).join(texts, "text_key").groupBy("leader", "x", "y").applyInArrow(link, "a binary, b binary")
+
+
+def _link_block(block: pa.Table, common: dict[str, np.ndarray], least: float) -> pa.Table:
+    """Links between rows marked ``rest`` and the others that join different components.
+
+    The pairs with most equal draws come first, so that most others are joined by then.
+    """
+    batch = block.combine_chunks().to_batches()[0]
+    keys = batch.column("text_key")
+    rest = np.flatnonzero(batch.column("rest").to_numpy(zero_copy_only=False))
+    others = np.flatnonzero(~batch.column("rest").to_numpy(zero_copy_only=False))
+    group = np.array(batch.column("component").dictionary_encode().indices)
+    draws = BANDS * DRAWS_PER_BAND
+    marks = np.frombuffer(b"".join(batch.column("marks").to_pylist()), dtype=np.uint8).reshape(-1, draws)
+    # Four standard deviations below what texts of the least similarity agree in.
+    enough = draws * least - 4 * math.sqrt(draws * least * (1 - least))
+    found = []
+    for i in rest:
+        agreed = np.count_nonzero(marks[others] == marks[i], axis=1)
+        near = (agreed >= enough) & (group[others] != group[i])
+        found.append(np.stack([agreed[near], np.full(near.sum(), i), others[near]]))
+    pairs = np.concatenate(found, axis=1) if found else np.zeros((3, 0), dtype=np.int64)
+    links = []
+    if pairs.shape[1]:
+        runs = [r for part in text_parts(batch, "text") for r in _weighted_runs(part.column("text"), common)]
+        for i, j in pairs[1:, np.argsort(-pairs[0], kind="stable")].T:
+            if group[i] != group[j] and _jaccard(runs[i], runs[j]) >= least:
+                group[group == group[j]] = group[i]
+                links.append((keys[i].as_py(), keys[j].as_py()))
+    return pa.table([pa.array([x[k] for x in links], pa.binary()) for k in (0, 1)], names=["a", "b"])
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, common: dict[str, np.ndarray], least: float) -> DataFrame:
