@@ -29,6 +29,9 @@ CASES = {
     "daily_landing_lateness": (from_files.daily_landing_lateness, sql.LANDING_LATENESS_SQL),
     "daily_publish_diff": (from_files.daily_publish_diff, sql.PUBLISH_DIFF_SQL),
     "daily_route_counts": (from_files.daily_route_counts, sql.ROUTE_COUNTS_SQL),
+    "daily_peak_trips": (from_files.daily_peak_trips, sql.PEAK_TRIPS_SQL),
+    "monthly_distance_report": (from_files.monthly_distance_report, sql.MONTHLY_DISTANCES_SQL),
+    "trips_distance_fill": (from_files.trips_distance_fill, sql.FILLED_DISTANCES_SQL),
     "uploads_reject_reasons": (from_files.uploads_reject_reasons, sql.UPLOAD_REJECT_REASONS_SQL),
     "daily_table_listing": (from_files.daily_table_listing, sql.CURATED_LISTING_SQL),
     "daily_table_schema": (from_files.daily_table_schema, sql.CURATED_SCHEMA_SQL),

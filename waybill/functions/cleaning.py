@@ -67,6 +67,14 @@ def parse_day(start: Column | str) -> Column:
     )
 
 
+def parse_minute(time: Column | str) -> Column:
+    """Minutes from 1970-01-01 00:00 to a start or end text, or NULL when ``parse_day`` is NULL."""
+    padded = pad_hour(time)
+    hour = F.substring(padded, 12, 2).try_cast("int")
+    minute = F.substring(padded, 15, 2).try_cast("int")
+    return F.unix_date(parse_day(time)).cast("bigint") * 1440 + hour * 60 + minute
+
+
 def parse_distance(distance: Column | str) -> Column:
     """Distance text as ``decimal(10,1)``, rounded half away from zero, or NULL.
 

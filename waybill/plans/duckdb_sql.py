@@ -174,6 +174,77 @@ SELECT DT_REFE, LOCAL_INICIO, LOCAL_FIM,
 FROM cleaned GROUP BY DT_REFE, LOCAL_INICIO, LOCAL_FIM
 """
 
+# Trips under way: a running sum over all minutes at which a trip starts or ends, and midnights.
+PEAK_TRIPS_SQL = r"""
+WITH typed AS (
+  SELECT regexp_replace(DATA_INICIO, ' ([0-9]):', ' 0\1:', 'g') AS a,
+    regexp_replace(DATA_FIM, ' ([0-9]):', ' 0\1:', 'g') AS b
+  FROM trip_log
+),
+times AS (
+  SELECT try_strptime(a, '%m-%d-%Y %H:%M') AS a, try_strptime(b, '%m-%d-%Y %H:%M') AS b FROM typed
+  WHERE regexp_full_match(a, '[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{2}:[0-9]{2}') AND substr(a, 7, 4) <> '0000'
+    AND regexp_full_match(b, '[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{2}:[0-9]{2}') AND substr(b, 7, 4) <> '0000'
+),
+counted AS (SELECT a, b FROM times WHERE b > a),
+changes AS (
+  SELECT a AS t, 1 AS change, 1 AS started FROM counted
+  UNION ALL SELECT b, -1, 0 FROM counted
+  UNION ALL SELECT date_trunc('day', a), 0, 0 FROM counted
+),
+running AS (
+  SELECT t, sum(started) AS started, sum(sum(change)) OVER (ORDER BY t) AS under_way FROM changes GROUP BY t
+)
+SELECT CAST(t AS DATE) AS DT_REFE, CAST(sum(started) AS BIGINT) AS trips,
+  CAST(max(under_way) AS BIGINT) AS peak_trips,
+  strftime(first(t ORDER BY under_way DESC, t), '%H:%M') AS peak_at
+FROM running GROUP BY CAST(t AS DATE) HAVING sum(started) > 0
+"""
+
+MONTHLY_DISTANCES_SQL = CLEANED_TRIPS_CTE + """,
+months AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(DT_REFE)), max(DT_REFE), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM cleaned
+  UNION ALL SELECT NULL WHERE EXISTS (SELECT 1 FROM cleaned WHERE DT_REFE IS NULL)
+),
+sums AS (
+  SELECT m.month, count(c.ok) AS trips,
+    coalesce(sum(DISTANCIA), 0) AS distance,
+    coalesce(sum(DISTANCIA) FILTER (WHERE CATEGORIA = 'Negocio'), 0) AS business,
+    coalesce(sum(DISTANCIA) FILTER (WHERE CATEGORIA = 'Pessoal'), 0) AS personal
+  FROM months m LEFT JOIN (SELECT *, 1 AS ok FROM cleaned) c
+    ON m.month IS NOT DISTINCT FROM CAST(date_trunc('month', c.DT_REFE) AS DATE)
+  GROUP BY m.month
+)
+SELECT month, trips, CAST(distance AS DECIMAL(20,1)) AS distance,
+  CAST(business AS DECIMAL(20,1)) AS business_distance, CAST(personal AS DECIMAL(20,1)) AS personal_distance,
+  CASE WHEN distance <> 0 THEN CAST(business AS DOUBLE) / CAST(distance AS DOUBLE) END AS business_share,
+  CASE WHEN month IS NOT NULL THEN
+    CAST(sum(business) OVER (PARTITION BY year(month) ORDER BY month) AS DECIMAL(20,1)) END AS business_distance_ytd
+FROM sums
+"""
+
+# The median in tenths: the mean of the two middle values, halves away from zero.
+FILLED_DISTANCES_SQL = CLEANED_TRIPS_CTE + """,
+ranked AS (
+  SELECT LOCAL_INICIO, LOCAL_FIM, CAST(DISTANCIA * 10 AS BIGINT) AS tenths,
+    row_number() OVER (PARTITION BY LOCAL_INICIO, LOCAL_FIM ORDER BY DISTANCIA) AS place,
+    count(*) OVER (PARTITION BY LOCAL_INICIO, LOCAL_FIM) AS n
+  FROM cleaned WHERE DISTANCIA IS NOT NULL
+),
+twice AS (
+  SELECT LOCAL_INICIO, LOCAL_FIM, min(tenths) + max(tenths) AS twice
+  FROM ranked WHERE place IN ((n + 1) // 2, n // 2 + 1) GROUP BY LOCAL_INICIO, LOCAL_FIM
+),
+typical AS (
+  SELECT LOCAL_INICIO, LOCAL_FIM, CAST(sign(twice) * ((abs(twice) + 1) // 2) * 0.1 AS DECIMAL(10,1)) AS typical FROM twice
+)
+SELECT DATA_INICIO, CATEGORIA, LOCAL_INICIO, LOCAL_FIM, PROPOSITO,
+  coalesce(DISTANCIA, typical) AS DISTANCIA, DT_REFE,
+  CASE WHEN DISTANCIA IS NOT NULL THEN 'typed' WHEN typical IS NOT NULL THEN 'route' END AS distance_source
+FROM cleaned LEFT JOIN typical USING (LOCAL_INICIO, LOCAL_FIM)
+"""
+
 PUBLISH_DIFF_SQL = "WITH fresh AS (" + DAILY_SUMMARY_SQL + """)
 SELECT coalesce(p.DT_REFE, f.DT_REFE) AS DT_REFE,
   CASE WHEN p.QT_CORR IS NULL THEN 'added'

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.operators import clean, reports, summary, uploads
+from waybill.operators import clean, logbook, reports, summary, uploads
 from waybill.operators.conform import conform_types
 from waybill.plans import ingest, refresh
 from waybill.schemas import CURATED_LAYER, DAILY_COLUMNS, DAILY_SCHEMA, DAILY_TABLE
@@ -128,6 +128,21 @@ def daily_publish_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.publish_diff(prior_daily(spark, data_dir), daily_summary(spark, data_dir))
 
 
+# The logbook.
+
+
+def daily_peak_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logbook.peak_trips(trip_log(spark, data_dir))
+
+
+def monthly_distance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logbook.monthly_distances(trip_log(spark, data_dir))
+
+
+def trips_distance_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logbook.fill_distances(trip_log(spark, data_dir))
+
+
 # The curated table after the daily job.
 
 
