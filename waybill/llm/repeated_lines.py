@@ -4,7 +4,7 @@ Lines get numbers, and a suffix array of these numbers is built by prefix doubli
 ranked by their next line, then by their next two, four and so on, each time by sorting pairs
 of the ranks before. Places with the same ranks form an interval of the array whose common
 prefix is a repeated run. The first place of each interval keeps its lines; they are deleted at
-all the others. Overlapping runs add up to the longest repeated one.
+all the others. Overlapping runs add up to the longest repeated one, down to its last short line.
 """
 
 from __future__ import annotations
@@ -19,10 +19,14 @@ _DOC = ["doc_id", "text_hash"]
 
 
 def _word_lines(text: Column, least_words: int) -> Column:
-    """The lines with a word: place among them, line number, digest, and the run that starts there.
-
-    The run is the fewest lines from there on that have ``least_words`` words together; its
-    length is ``run`` and its last line ``last``. Both are NULL if the text ends before that.
+    """The lines with a word: place among them, line number, digest, and the runs that start there.
+
+    The shortest run has ``run`` lines, the fewest from there on that have ``least_words`` words
+    together. ``lasts`` has its last line and those of the runs that are longer by one, two and
+    more lines, as long as the lines after the first have fewer words than that; a longer run
+    is made up of this line's runs and those of the next line. Two lines are always a run if
+    the first has the words alone, so that what is between them belongs to one. ``lasts`` is empty if
+    the text ends before. Otherwise no such run has more than ``least_words`` lines.
     """
     numbered = F.transform(
         F.split(text, "\n"),
@@ -34,24 +38,29 @@ def _word_lines(text: Column, least_words: int) -> Column:
     )
     lines = F.filter(numbered, lambda x: x["words"] > 0)
 
-    def with_run(all_lines: Column) -> Column:
+    def with_runs(all_lines: Column) -> Column:
         def each(line: Column, i: Column) -> Column:
-            run = F.aggregate(
-                F.slice(all_lines, i + 1, least_words),
-                F.struct(F.lit(0).alias("words"), F.lit(0).alias("run"), F.lit(0).alias("last")),
-                lambda a, x: F.when(a["words"] >= least_words, a).otherwise(
-                    F.struct((a["words"] + x["words"]).alias("words"), (a["run"] + 1).alias("run"), x["line"].alias("last"))
-                ),
-            )
+            def longer(a: Column, x: Column) -> Column:
+                words, short = a["words"] + x["words"], a["words"] < least_words
+                second = a["words"] == line["words"]
+                ends = (words >= least_words) & (short | second | (words - line["words"] < least_words))
+                return F.struct(
+                    words.alias("words"),
+                    (a["run"] + short.cast("int")).alias("run"),
+                    F.when(ends, F.array_append(a["lasts"], x["line"])).otherwise(a["lasts"]).alias("lasts"),
+                )
+
+            none = F.struct(F.lit(0).alias("words"), F.lit(0).alias("run"), F.array().cast("array<int>").alias("lasts"))
+            runs = F.aggregate(F.slice(all_lines, i + 1, max(2, least_words)), none, longer)
             return F.struct(
                 i.alias("place"), line["line"].alias("line"), line["digest"].alias("digest"),
-                F.when(run["words"] >= least_words, F.struct(run["run"].alias("run"), run["last"].alias("last"))).alias("run"),
+                F.struct(runs["run"].alias("run"), runs["lasts"].alias("lasts")).alias("runs"),
             )
 
         return F.transform(all_lines, each)
 
     # The one-element array gives the lines a name, so that they are made only once.
-    return F.transform(F.array(lines), with_run)[0]
+    return F.transform(F.array(lines), with_runs)[0]
 
 
 def _ranked(keys: DataFrame, order: list[str]) -> DataFrame:
@@ -65,7 +74,7 @@ def repeated_runs(docs: DataFrame, least_words: int = 10) -> DataFrame:
     lines = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), F.explode(_word_lines(text, least_words)).alias("l"))
     lines = settle(
         lines.select(
-            *_DOC, "l.place", "l.line", F.unhex("l.digest").alias("digest"), F.col("l.run.run").alias("run"), F.col("l.run.last").alias("last")
+            *_DOC, "l.place", "l.line", F.unhex("l.digest").alias("digest"), "l.runs.run", "l.runs.lasts"
         )
     )
     numbers = _ranked(lines.groupBy("digest").count().where("count > 1").drop("count"), ["digest"])
@@ -76,14 +85,15 @@ def repeated_runs(docs: DataFrame, least_words: int = 10) -> DataFrame:
         # Runs of length to 2 * length - 1 lines are told apart by the ranks at both their ends.
         ends = places.select(*[F.col(c).alias(f"_{c}") for c in _DOC], F.col("place").alias("_place"), F.col("rank").alias("end_rank"))
         same_text = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash"))
-        own = places.where((F.col("run") >= length) & (F.col("run") < 2 * length))
+        own = places.select(*_DOC, "place", "line", "rank", "run", F.posexplode("lasts").alias("more", "last"))
+        own = own.withColumn("run", F.col("run") + F.col("more")).where((F.col("run") >= length) & (F.col("run") < 2 * length))
         found = own.join(ends, same_text & (F.col("_place") == F.col("place") + F.col("run") - length))
         found = found.select(*_DOC, "place", "line", "last", "run", "rank", "end_rank")
         windows = found if windows is None else windows.union(found)
-        if 2 * length > least_words:
+        if 2 * length > max(2, least_words):
             break
         pairs = places.join(ends, same_text & (F.col("_place") == F.col("place") + length))
-        pairs = settle(pairs.select(*_DOC, "place", "line", "run", "last", F.col("rank").alias("head"), F.col("end_rank").alias("tail")))
+        pairs = settle(pairs.select(*_DOC, "place", "line", "run", "lasts", F.col("rank").alias("head"), F.col("end_rank").alias("tail")))
         longer = _ranked(pairs.groupBy("head", "tail").count().where("count > 1").drop("count"), ["head", "tail"])
         places = settle(pairs.join(longer, ["head", "tail"]).drop("head", "tail"))
         length *= 2
