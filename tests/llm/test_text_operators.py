@@ -8,6 +8,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -16,6 +17,7 @@ from waybill.llm.pieces import PieceModel, decode_ids, encode_texts
 from waybill.llm.queries import piece_model_path
 from waybill.llm.rules import judge_quality, text_statistics
 from waybill.llm.toxicity import passages, score_toxicity, train_toxicity
+from waybill.llm.words import LETTERS, words_of
 
 WORD = r"[^\x20\x09-\x0D]+"
 ODD_TEXTS = [
@@ -156,6 +158,27 @@ def test_toxic_texts_are_told_from_others_held_out(spark, data_root):
     assert sum(caught) > 0.8 * len(caught) and sum(wrong) < 0.03 * len(wrong)
 
 
+def _labelled(spark, toxic, other, words):
+    """Made-up texts of random words; ``words`` gives how many toxic and other texts have a word."""
+    dice = random.Random(5)
+    rows = []
+    for i in range(toxic + other):
+        place, label = (i, 0) if i < toxic else (i - toxic, 1)
+        own = [word for word, numbers in words.items() if place < numbers[label]]
+        text = " ".join("".join(dice.choices("bcdfghjklmnp", k=9)) + f" {word}" for word in [*own, "end"])
+        rows.append((i, text + " " + "".join(dice.choices("bcdfghjklmnp", k=9)), 1 - label))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    return table.select("doc_id", "text"), table.select("doc_id", "toxic")
+
+
+def test_telling_words_are_the_same_for_any_mix_of_labels(spark):
+    hashes = words_of(pa.array(["rotten", "stale"]), LETTERS, lower=True).hashes
+    for times in (1, 8):
+        words = {"rotten": (60, times), "stale": (50, times)}
+        model = train_toxicity(*_labelled(spark, 400, 400 * times, words))
+        assert np.isin(hashes, model.hashes).tolist() == [True, False]
+
+
 def test_toxicity_of_empty_input(spark):
     docs, labels = _docs(spark, [None, "", "hello"]), spark.createDataFrame([], "doc_id long, toxic int")
     model = train_toxicity(docs, labels)

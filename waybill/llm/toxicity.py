@@ -1,7 +1,8 @@
 """Find toxic passages by the words that set toxic texts apart.
 
 Training compares how many toxic and other texts have a word, or a word with that beginning.
-The log-odds ratio is shrunk by a Dirichlet prior in proportion to the word's overall use, and
+Each count is taken as a rate within its label, so the mix of labels does not matter. The log
+ratio of the rates is shrunk by a Dirichlet prior in proportion to the word's overall use, and
 only words whose ratio is far above zero for its standard error count. A text is then a
 series of scores: a telling word's ratio, and a small loss for any other word. Its passages
 are the segments that no longer or shorter segment beats, found in one pass. A passage's
@@ -28,9 +29,9 @@ from waybill.llm.words import LETTERS, Words, text_parts, words_of
 BEGINNINGS = (4, 5, 6, 7, 8)
 #: Texts of each label that training reads at most.
 TRAINING_TEXTS = 10_000
-#: Standard errors by which a word's log-odds ratio must lie above zero.
+#: Standard errors by which a word's log ratio must lie above zero.
 LEAST_Z = 1.9
-#: Least log-odds ratio of a telling word; longer texts alone make common words differ by less.
+#: Least log ratio of a telling word's rates; longer texts alone make common words differ by less.
 LEAST_RATIO = 4.0
 
 #: Least share of the toxic texts with a word in which its neighbours are different ones.
@@ -55,7 +56,7 @@ def _features(words: Words) -> list[np.ndarray]:
 
 
 def _word_ratios(words: Words, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of the words that tell something, and their log-odds ratios."""
+    """Numbers of the words that tell something, and their log ratios."""
     best = np.zeros(len(words.hashes))
     if len(model.hashes) and len(best):
         maybe = np.zeros(1 << 16, dtype=bool)
@@ -168,15 +169,15 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, seed: int = 0) -> Toxicit
 
     counts = sample.select("text", "toxic").mapInArrow(_count_features, "word long, toxic long, other long")
     counts = counts.groupBy("word").agg(F.sum("toxic").alias("t"), F.sum("other").alias("o"))
-    # The prior counts as a hundredth of all texts, which use the word as often as all do.
-    prior = (F.col("t") + F.col("o")) / 100
-    odds = [(F.col(n) + prior) / (size * 1.01 + 1 - F.col(n) - prior) for n, size in (("t", toxic), ("o", other))]
-    ratio = F.log(odds[0]) - F.log(odds[1])
-    error = F.sqrt(1 / (F.col("t") + prior) + 1 / (F.col("o") + prior))
+    rates = [F.col("t") / toxic, F.col("o") / other]
+    # The prior is a hundredth of both rates together, the same for either label.
+    prior = (rates[0] + rates[1]) / 100
+    ratio = F.log(rates[0] + prior) - F.log(rates[1] + prior)
+    error = F.sqrt(1 / (F.col("t") + prior * toxic) + 1 / (F.col("o") + prior * other))
     telling = (
         counts.where("t >= 5")
-        .select("word", "t", ratio.alias("ratio"), error.alias("error"))
-        .where((F.col("ratio") > LEAST_Z * F.col("error")) & (F.col("ratio") > LEAST_RATIO))
+        .where((ratio > LEAST_Z * error) & (rates[0] > math.exp(LEAST_RATIO) * rates[1]))
+        .select("word", "t", ratio.alias("ratio"))
     )
     rows = telling.collect()
     settings = _settings(sample.where("toxic = 1"), [r["word"] for r in rows])
