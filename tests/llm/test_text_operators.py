@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from waybill.llm import toxicity
 from waybill.llm.personal_data import find_personal_data
 from waybill.llm.pieces import PieceModel, decode_ids, encode_texts
 from waybill.llm.queries import piece_model_path
@@ -179,6 +180,11 @@ def test_telling_words_are_the_same_for_any_mix_of_labels(spark):
         assert np.isin(hashes, model.hashes).tolist() == [True, False]
 
 
+def test_odds_of_toxic_texts_are_those_of_all_labels(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TRAINING_TEXTS", 30)
+    assert train_toxicity(*_labelled(spark, 40, 360, {"rotten": (30, 0)})).odds == 9
+
+
 def test_toxicity_of_empty_input(spark):
     docs, labels = _docs(spark, [None, "", "hello"]), spark.createDataFrame([], "doc_id long, toxic int")
     model = train_toxicity(docs, labels)

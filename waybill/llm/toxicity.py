@@ -148,7 +148,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, seed: int = 0) -> Toxicit
     """Learn from ``labels`` (doc_id, toxic 0 or 1) on ``docs`` (doc_id, text).
 
     At most TRAINING_TEXTS texts of each label are read, chosen by a hash of doc_id; this bounds
-    the model. Other labels and NULL are ignored. Without toxic texts, nothing is toxic.
+    the model. How common toxic texts are is counted over all labelled ones. Other labels and
+    NULL are ignored. Without toxic texts, nothing is toxic.
     """
     by_chance = F.xxhash64("doc_id", F.lit(seed))
     chosen = [
@@ -167,6 +168,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, seed: int = 0) -> Toxicit
     if not toxic or not other:
         return ToxicityModel(nothing.astype(np.uint64), nothing, 0.0, 0.0, 1.0, 1.0, float(not other and toxic > 0))
 
+    labelled = docs.select("doc_id").join(labels.where("toxic IN (0, 1)").select("doc_id", "toxic"), "doc_id")
+    among_all = labelled.agg(F.count_if(F.col("toxic") == 0).alias("other"), F.count_if(F.col("toxic") == 1).alias("toxic")).first()
+    odds = among_all["other"] / among_all["toxic"]
+
     counts = sample.select("text", "toxic").mapInArrow(_count_features, "word long, toxic long, other long")
     counts = counts.groupBy("word").agg(F.sum("toxic").alias("t"), F.sum("other").alias("o"))
     rates = [F.col("t") / toxic, F.col("o") / other]
@@ -188,7 +193,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, seed: int = 0) -> Toxicit
     )
     hashes = np.array([w for w, _ in rows], dtype=np.uint64)
     ratios = np.array([x for _, x in rows], dtype=np.float64)
-    return _calibrated(sample, ToxicityModel(hashes, ratios, 0.05, 1.0, 1.0, other / toxic, 0.0))
+    return _calibrated(sample, ToxicityModel(hashes, ratios, 0.05, 1.0, 1.0, odds, 0.0))
 
 
 def _settings(toxic: DataFrame, telling: list[int]) -> dict[int, int]:
