@@ -2,19 +2,19 @@
 
 The model predicts each character from the three before it, by interpolated modified Kneser-Ney
 smoothing. All trusted texts are counted. Every sequence of four characters that any text has gets
-its probability once, through joins of count tables that are sharded by sequence; texts are then
-scored by looking their sequences up. A text is rejected if its perplexity is above what nearly all
-trusted texts of its language have.
+its probability once, through joins of count tables that are sharded by sequence. Texts are dealt
+into chunks of bounded size; each chunk's different sequences are joined with their probabilities,
+and its texts are scored with these alone. So no machine ever holds the sequences of all texts, and
+one that every text has is joined only once for each chunk. A text is rejected if its perplexity is
+above what nearly all trusted texts of its language have.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,8 +23,8 @@ from waybill.llm.tables import passing_others, settle
 from waybill.llm.words import text_parts
 
 ORDER = 4
-#: Sequences in one shard of the lookup table; each shard is sent to the executors on its own.
-SHARD_ROWS = 4_000_000
+#: Bytes of text that are scored together in one task.
+CHUNK_BYTES = 16_000_000
 #: Characters with the language's mean surprise that are added to each text, so that a short one
 #: is not judged by chance.
 ADDED_CHARACTERS = 60
@@ -51,12 +51,18 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return grams[keep], rows, starts
 
 
+def with_chunks(docs: DataFrame) -> DataFrame:
+    """Add ``_chunk``, a number that texts of about CHUNK_BYTES together share."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return docs.withColumn("_chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(-(-size // CHUNK_BYTES) or 1)))
+
+
 def count_sequences(docs: DataFrame) -> DataFrame:
-    """Every sequence (``gram``) in ``text``, and how often texts with ``trusted`` true have it."""
+    """Every sequence (``gram``) of each ``_chunk``, and how often texts with ``trusted`` true have it there."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(key: tuple[pa.Scalar, ...], texts: pa.Table) -> pa.Table:
         known, counts = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
-        for batch in batches:
+        for batch in texts.to_batches():
             for part in text_parts(batch, "text"):
                 grams, rows, _ = _grams(part.column("text"))
                 trusted = part.column("trusted").to_numpy(zero_copy_only=False).astype(bool)[rows]
@@ -66,13 +72,10 @@ def count_sequences(docs: DataFrame) -> DataFrame:
                 known, place = np.unique(merged, return_inverse=True)
                 times = np.concatenate([counts, times, np.zeros(len(other), dtype=np.int64)])
                 counts = np.bincount(place, times, len(known)).astype(np.int64)
-                if len(known) > SHARD_ROWS:
-                    yield pa.RecordBatch.from_arrays([pa.array(known.view(np.int64)), pa.array(counts)], ["gram", "n"])
-                    known, counts = known[:0], counts[:0]
-        yield pa.RecordBatch.from_arrays([pa.array(known.view(np.int64)), pa.array(counts)], ["gram", "n"])
+        chunk = np.full(len(known), key[0].as_py(), dtype=np.int64)
+        return pa.table({"_chunk": chunk, "gram": known.view(np.int64), "n": counts})
 
-    sequences = docs.select("text", "trusted").mapInArrow(count, "gram long, n long")
-    return sequences.groupBy("gram").agg(F.sum("n").alias("n"))
+    return docs.select("_chunk", "text", "trusted").groupBy("_chunk").applyInArrow(count, "_chunk long, gram long, n long")
 
 
 def _discounts(counts: DataFrame) -> list[float]:
@@ -125,52 +128,46 @@ def sequence_surprises(sequences: DataFrame) -> DataFrame:
     return asked.select("gram", (-F.log("p")).alias("surprise"))
 
 
-def _shards(surprises: DataFrame) -> list[Broadcast]:
-    """The lookup table in parts of SHARD_ROWS rows at most, each sorted."""
-    surprises = settle(surprises)
-    parts = -(-surprises.count() * 5 // (4 * SHARD_ROWS)) or 1
-    shards = []
-    for k in range(parts):
-        own = surprises.where(F.pmod(F.xxhash64("gram"), F.lit(parts)) == k).toArrow()
-        grams = own.column("gram").to_numpy().view(np.uint64)
-        order = np.argsort(grams)
-        values = own.column("surprise").to_numpy()[order].astype(np.float32)
-        shards.append(surprises.sparkSession.sparkContext.broadcast((grams[order], values)))
-    return shards
-
+def add_surprise(docs: DataFrame, surprises: DataFrame, keep_text: bool = False) -> DataFrame:
+    """Add ``surprise`` (sum over the text's characters) and ``characters``; drop the text or not.
 
-def add_surprise(docs: DataFrame, shards: list[Broadcast], keep_text: bool = False) -> DataFrame:
-    """Add ``surprise`` (sum over the text's characters) and ``characters``; drop the text or not."""
-    kept = [c for c in docs.columns if c not in ("surprise", "characters") and (keep_text or c != "text")]
+    ``surprises`` has the ``surprise`` of every ``gram`` of each ``_chunk``.
+    """
+    kept = [c for c in docs.columns if c not in ("surprise", "characters", "_chunk") and (keep_text or c != "text")]
     schema = T.StructType(
         [docs.schema[c] for c in kept]
         + [T.StructField("surprise", T.DoubleType()), T.StructField("characters", T.LongType())]
     )
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+    def score(texts: pa.Table, known: pa.Table) -> pa.Table:
+        table = known.column("gram").to_numpy().view(np.uint64)
+        order = np.argsort(table)
+        table, surprise = table[order], known.column("surprise").to_numpy()[order]
+        scored = []
+        for batch in texts.to_batches():
             for part in text_parts(batch, "text"):
                 grams, rows, starts = _grams(part.column("text"))
-                known, place = np.unique(grams, return_inverse=True)
-                values = np.zeros(len(known))
-                for shard in shards:
-                    table, surprise = shard.value
-                    if len(table):
-                        found = np.minimum(np.searchsorted(table, known), len(table) - 1)
-                        values += np.where(table[found] == known, surprise[found], 0)
+                own, place = np.unique(grams, return_inverse=True)
+                values = surprise[np.searchsorted(table, own)]
                 sums = np.bincount(rows, values[place], part.num_rows).astype(np.float64)
                 columns = [part.column(c) for c in kept] + [pa.array(sums, pa.float64()), pa.array(np.diff(starts))]
-                yield pa.RecordBatch.from_arrays(columns, schema.names)
+                scored.append(pa.RecordBatch.from_arrays(columns, schema.names))
+        return pa.Table.from_batches(scored)
+
+    texts = docs.select(*dict.fromkeys([*kept, "text", "_chunk"])).groupBy("_chunk")
+    return texts.cogroup(surprises.groupBy("_chunk")).applyInArrow(score, schema)
 
-    return docs.select(*dict.fromkeys([*kept, "text"])).mapInArrow(score, schema)
 
+def chunk_surprises(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The surprise of every sequence of each chunk of ``docs``.
 
-def train_shards(docs: DataFrame, labels: DataFrame) -> list[Broadcast]:
-    """Train on every text of ``docs`` that ``labels`` (doc_id, quality) gives quality 1."""
+    The model is trained on every text that ``labels`` (doc_id, quality) gives quality 1.
+    """
     trusted = labels.where("quality = 1").select("doc_id").distinct().withColumn("trusted", F.lit(True))
-    known = docs.select("doc_id", "text").join(trusted, "doc_id", "left")
-    sequences = settle(count_sequences(known.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))))
-    return _shards(sequence_surprises(sequences))
+    known = docs.select("doc_id", "text", "_chunk").join(trusted, "doc_id", "left")
+    by_chunk = settle(count_sequences(known.withColumn("trusted", F.coalesce("trusted", F.lit(False)))))
+    sequences = settle(by_chunk.groupBy("gram").agg(F.sum("n").alias("n")))
+    return by_chunk.select("_chunk", "gram").join(sequence_surprises(sequences), "gram")
 
 
 def language_limits(scored: DataFrame, labels: DataFrame, share: float, margin: float) -> DataFrame:
@@ -218,9 +215,7 @@ def classify_quality(
     surprising as a mean text of the language and are kept, as is everything when there is no
     trusted text. With ``keep_text`` the texts are returned too.
     """
-    shards = train_shards(docs, labels)
-    scored = settle(add_surprise(docs.select("doc_id", "lang", "text"), shards))
+    docs = with_chunks(docs)
+    scored = settle(add_surprise(docs, chunk_surprises(docs, labels), keep_text))
     limits = language_limits(scored, labels, share, margin)
-    if keep_text or set(docs.columns) != {"doc_id", "lang", "text"}:
-        scored = add_surprise(docs, shards, keep_text)
     return judge(scored, limits)
