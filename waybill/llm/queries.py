@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,9 @@ from waybill.llm.pieces import decode_ids, encode_texts
 from waybill.llm.repeated_lines import delete_repeated_lines
 from waybill.llm.rules import judge_quality
 from waybill.llm.sharding import shard_documents
+from waybill.llm.tables import settle
 from waybill.llm.toxicity import score_toxicity, train_toxicity
+from waybill.llm.vector_codes import encode_vectors, train_codebooks
 
 
 def piece_model_path() -> str:
@@ -118,3 +121,22 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector, its code of four bytes, the error of it and of its label, and a digest of the codebooks."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding", "label")
+    codebooks = train_codebooks(vectors)
+    numbers = ",".join(map(str, codebooks.ravel().tolist()))
+    coded = settle(encode_vectors(vectors, codebooks))
+    errors = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    # Dealt out anew, so that Spark can split the other side of the join where one label has most rows.
+    errors = errors.select(F.col("label").alias("of"), "label_error").repartition(F.hash("of"))
+    digits = F.transform("codes", lambda code: F.lower(F.lpad(F.hex(code), 2, "0")))
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id",
+        F.array_join(digits, "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
