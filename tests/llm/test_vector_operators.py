@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from waybill.llm import hard_negatives
+from waybill.llm.hard_negatives import mine_hard_negatives
 from waybill.llm.vector_codes import Slices, encode_vectors, train_codebooks
 
 ODD_VECTORS = [
@@ -65,3 +68,39 @@ def test_codes_of_odd_vectors(spark):
     assert all(r.error == 0 for r in rows.values())
     empty = table.limit(0)
     assert encode_vectors(empty, train_codebooks(empty)).count() == 0
+
+
+def _plain_negatives(rows, anchors):
+    """Per anchor and positive, the best rows of other labels in the window below the positive's score."""
+    size = max(len(v) for _, v, _ in rows)
+    points = {i: np.floor(256 * np.array(v + [0.0] * (size - len(v)), dtype=np.float32).astype(float)) for i, v, _ in rows}
+    labels = {i: label for i, _, label in rows}
+    want = set()
+    for anchor in anchors:
+        scores = sorted((-int(points[anchor] @ points[i]), i) for i in points if i != anchor)
+        for score, positive in [x for x in scores if labels[x[1]] == labels[anchor]][:5]:
+            hard = [x for x in scores if labels[x[1]] != labels[anchor] and -80 * score <= -100 * x[0] <= -100 * score]
+            want |= {(anchor, positive, k, i, -score, -s) for k, (s, i) in enumerate(hard[:5], 1)}
+    return want
+
+
+def test_hard_negatives_equal_a_plain_search(spark, monkeypatch):
+    dice = np.random.default_rng(6)
+    centres = dice.normal(size=(12, 6))
+    vectors = (centres[dice.integers(0, 12, 1500)] + dice.choice([0, 0.02, 0.5], (1500, 1)) * dice.normal(size=(1500, 6))).round(2)
+    vectors[300:800] = vectors[300]  # copies with different labels
+    rows = [(i, vectors[i].tolist(), int(dice.integers(0, 4))) for i in range(1500)]
+    table = _vectors(spark, rows).repartition(3).withColumn("low", F.lit("other"))
+    want = _plain_negatives(rows, range(0, 1500, 50))
+    for block in (20_000, 211):
+        monkeypatch.setattr(hard_negatives, "BLOCK_ROWS", block)
+        found = mine_hard_negatives(table, F.col("vec_id") % 50 == 0).collect()
+        assert len(found) == len(want) and {tuple(r) for r in found} == want
+
+
+def test_hard_negatives_of_odd_vectors(spark):
+    rows = [(i, v, i % 2) for i, v in enumerate(ODD_VECTORS[:8] + ODD_VECTORS[9:])] + [(20, [1.0], None), (None, [1.0], 1)]
+    used = [(i, v, label) for i, v, label in rows if i in (1, 2, 6, 7, 8, 9)]
+    found = mine_hard_negatives(_vectors(spark, rows), F.lit(True)).collect()
+    assert {tuple(r) for r in found} == _plain_negatives(used, [i for i, *_ in used])
+    assert mine_hard_negatives(_vectors(spark, rows).limit(0), F.lit(True)).count() == 0

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.llm.close_vectors import close_vectors
+from waybill.llm.licences import find_licences
 from waybill.llm.mixing import mix_documents
 from waybill.llm.near_copies import near_copy_groups
 from waybill.llm.perplexity import classify_quality
@@ -140,3 +141,20 @@ def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
         "label_error",
         F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"),
     )
+
+
+def text_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, where licence phrases stand, its licence labels, and how surely it has one."""
+    found = find_licences(_documents(spark, folder).select("doc_id", "text"))
+    covers = F.transform("notices", lambda notice: notice["cover"])
+    labels = F.concat("phrase_labels", F.transform("notices", lambda notice: notice["label"]))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.col("n_phrases").alias("n_base"),
+        F.col("first_phrase").alias("first_word"),
+        F.col("last_phrase").alias("last_word"),
+        F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_distinct(labels)), ",").alias("labels"),
+        F.when(F.col("n_phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max(covers), F.lit(0.0))).alias("score"),
+    )

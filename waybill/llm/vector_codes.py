@@ -18,11 +18,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from waybill.llm.tables import passing_others
+from waybill.llm.vectors import filled_vector, longest_vector, usable_vectors
 
 #: Components are cut off here, so that all distances fit 64 bits.
 GREATEST = 1 << 24
@@ -92,21 +93,6 @@ class Slices:
         return used[place], np.where(box.any(axis=1), best, 0).astype(np.int64)
 
 
-def _usable(vector: Column) -> Column:
-    """Whether a vector and all its components are given and finite."""
-    return vector.isNotNull() & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-
-
-def _usable_rows(vectors: DataFrame) -> DataFrame:
-    return vectors.where(F.coalesce(_usable(F.col("embedding")), F.lit(False)))
-
-
-def _filled(width: int) -> Column:
-    """The vector with zeros after it, or cut, to have ``width`` components."""
-    vector = F.col("embedding").cast("array<double>")
-    return F.slice(F.concat(vector, F.array_repeat(F.lit(0.0), width)), 1, width).alias("embedding")
-
-
 def _points(column: pa.Array, parts: int, size: int, scale: int) -> np.ndarray:
     """Whole numbers by part, row and place in the part."""
     whole = np.floor(scale * column.flatten().to_numpy(zero_copy_only=False))
@@ -125,10 +111,9 @@ def train_codebooks(
     Vectors that are NULL or hold NULL or non-finite components are left out. Shorter vectors are filled up
     with zeros. Only sums for each entry leave the tasks.
     """
-    usable = _usable_rows(vectors)
-    longest = usable.agg(F.max(F.size("embedding"))).first()[0] or 0
-    size = max(1, -(-longest // parts))
-    usable = usable.select("vec_id", _filled(parts * size))
+    usable = usable_vectors(vectors)
+    size = max(1, -(-longest_vector(usable) // parts))
+    usable = usable.select("vec_id", filled_vector(parts * size))
     first = usable.orderBy(F.col("vec_id").asc_nulls_last(), "embedding").limit(entries)
     rows = [r.embedding for r in first.collect()]
     books = _points(pa.array(rows, pa.list_(pa.float64())), parts, size, scale).copy()
@@ -165,7 +150,7 @@ def encode_vectors(vectors: DataFrame, codebooks: np.ndarray, scale: int = 1024)
     if not number:
         codes = F.array().cast("array<int>").alias("codes")
         return vectors.where("false").select("*", codes, F.lit(0).cast("long").alias("error")).drop("embedding")
-    usable = _usable_rows(vectors)
+    usable = usable_vectors(vectors)
     kept = [c for c in usable.columns if c not in ("embedding", "codes", "error")]
     schema = T.StructType(
         [usable.schema[c] for c in kept]
@@ -185,4 +170,4 @@ def encode_vectors(vectors: DataFrame, codebooks: np.ndarray, scale: int = 1024)
             ]
             yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    return usable.select(*kept, _filled(parts * size)).mapInArrow(encode, schema)
+    return usable.select(*kept, filled_vector(parts * size)).mapInArrow(encode, schema)
