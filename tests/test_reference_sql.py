@@ -17,6 +17,7 @@ CASES = {
     "trips_clean": (from_files.trips_clean, sql.CLEANED_TRIPS_SQL),
     "trips_bad_values": (from_files.trips_bad_values, sql.BAD_VALUES_SQL),
     "daily_summary": (from_files.daily_summary, sql.DAILY_SUMMARY_SQL),
+    "daily_summary_history": (from_files.daily_summary_history, sql.SUMMARY_HISTORY_SQL),
     "daily_trip_count": (from_files.daily_trip_count, sql.DAILY_TRIP_COUNT_SQL),
     "daily_category_counts": (from_files.daily_category_counts, sql.DAILY_CATEGORY_COUNTS_SQL),
     "daily_distance_stats": (from_files.daily_distance_stats, sql.DAILY_DISTANCE_STATS_SQL),

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
 import uuid
 
+import pytest
 from pyspark.sql import Row
 
 from waybill.operators.uploads import classify_lines, landed_rows, rejected_rows
@@ -46,6 +48,29 @@ def test_files_become_numbered_lines_and_land(spark, tmp_path):
     assert [(r.line_no, r.reason) for r in rejected_rows(classified).collect()] == [(4, "bad_quote")]
 
 
+@pytest.mark.parametrize("block_bytes", ["17", "64", "1000"])
+def test_large_files_are_numbered_across_blocks(spark, tmp_path, block_bytes):
+    # Made-up files with lines of any length, empty ones, and with and without a final line feed.
+    draw = random.Random(3)
+    files = {}
+    for name, end in (("a", "\n"), ("b", ""), ("c", "\n\n")):
+        rows = ["x" * draw.choice([0, 1, 5, 40]) + f"{i}\r" * draw.randint(0, 1) for i in range(60)] + ["last"]
+        (tmp_path / f"{name}.csv").write_bytes(("\n".join(rows) + end).encode())
+        files[f"{name}.csv"] = list(enumerate(rows + [""] * (len(end) - 1), 1))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    try:
+        lines = upload_lines_from_files(spark, str(tmp_path))
+        found = {name: [] for name in files}
+        for row in lines.collect():
+            found[row.file_name.rsplit("/", 1)[-1]].append((row.line_no, row.line))
+        tasks = spark.read.text(str(tmp_path / "a.csv")).rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert {name: sorted(rows) for name, rows in found.items()} == files
+    assert tasks > 1 or block_bytes == "1000"
+
+
 def test_drop_table_keeps_the_data(spark):
     table = f"drp_{uuid.uuid4().hex[:8]}.daily"
     trips = spark.createDataFrame(

@@ -13,6 +13,7 @@ from waybill.operators.uploads import classify_lines, landed_rows, rejected_rows
 from waybill.schemas import LANDED_UPLOAD_SCHEMA, REJECTS_TABLE
 from waybill.sources.tables import read_table
 from waybill.streaming.summary import (
+    closed_days,
     start_closed_day_stream,
     start_daily_summary_stream,
     upsert_days_sink,
@@ -182,3 +183,19 @@ def test_upload_stream_replays_a_crashed_batch_once(spark, tmp_path):
     assert _bag(read_table(spark, raw_table, columns)) == _bag(landed_rows(classified))
     assert _bag(read_table(spark, rejects_table)) == _bag(rejected_rows(classified))
 
+
+
+@pytest.mark.parametrize("zone", ["America/Sao_Paulo", "UTC", "Pacific/Auckland"])
+def test_closed_days_are_the_same_in_every_time_zone(spark, zone):
+    rows = [("03-09-2024 1:00", "2024-03-09 02:00:00"), ("03-10-2024 8:00", "2024-03-09 20:00:00"), ("03-12-2024 8:00", "2024-03-09 20:00:00")]
+    trips = spark.createDataFrame(rows, "DATA_INICIO string, at string").selectExpr(
+        "DATA_INICIO", "'Negocio' AS CATEGORIA", "'A' AS LOCAL_INICIO", "'B' AS LOCAL_FIM", "'x' AS PROPOSITO",
+        "'1' AS DISTANCIA", "to_timestamp(at || '+00:00') AS CARGA_EM",
+    )
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        days = sorted(str(r.DT_REFE) for r in closed_days(trips).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert days == ["2024-03-09", "2024-03-10"]

@@ -9,11 +9,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from waybill.functions.measures import count_label, count_other, daily_measures, mean_one_decimal
+from waybill.functions.measures import (
+    PARTS,
+    count_label,
+    count_other,
+    daily_measures,
+    daily_parts,
+    mean_one_decimal,
+    measures_of_parts,
+)
 from waybill.operators.clean import clean_trips
 from waybill.operators.conform import conform_types
 from waybill.schemas import (
@@ -23,9 +31,12 @@ from waybill.schemas import (
     DAILY_SCHEMA,
     DAY,
     DISTANCE,
+    LANDED_AT,
+    MEASURE_COLUMNS,
     MEETING,
     PERSONAL,
     PURPOSE,
+    TRIP_COLUMNS,
 )
 
 
@@ -56,6 +67,41 @@ def daily_summary(trips: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
     return summary.select(*DAILY_COLUMNS, *summary.columns[len(DAILY_COLUMNS) :])
 
 
+def daily_parts_by(trips: DataFrame, *keys: Column) -> DataFrame:
+    """Mergeable parts of each day's summary, for each value of ``keys``: see ``merge_parts``.
+
+    ``keys`` may use any column of the raw trips but the six trip columns.
+    """
+    parts = daily_parts(F.col(CATEGORY), F.col(PURPOSE), F.col(DISTANCE))
+    return clean_trips(trips).groupBy(DAY, *keys).agg(*parts)
+
+
+def merge_parts(parts: DataFrame) -> DataFrame:
+    """The daily summary of all trips that the ``parts`` were made of, without reading these again."""
+    merged = parts.groupBy(DAY).agg(*measures_of_parts(lambda name: PARTS[name](name)))
+    return conform_types(merged).select(*DAILY_COLUMNS)
+
+
+def summary_history(trips: DataFrame) -> DataFrame:
+    """Every version of each day's summary, as more of the day's trips landed.
+
+    A version holds from the UTC date on which a trip of the day landed (``valid_from``) up to the day's
+    next such date (``valid_to``, NULL for the latest), and covers all trips landed by the end of
+    the first. Trips are reduced to one row for each day and landing date before anything is ordered.
+    """
+    landed = F.date_from_unix_date(F.floor(F.unix_seconds(LANDED_AT) / 86400).cast("int"))
+    parts = daily_parts_by(trips.select(*TRIP_COLUMNS, LANDED_AT), landed.alias("valid_from"))
+    by_date = Window.partitionBy(DAY).orderBy("valid_from")
+    so_far = by_date.rowsBetween(Window.unboundedPreceding, 0)
+    versions = parts.select(
+        DAY,
+        "valid_from",
+        F.lead("valid_from").over(by_date).alias("valid_to"),
+        *measures_of_parts(lambda name: PARTS[name](name).over(so_far)),
+    )
+    return conform_types(versions).select(DAY, "valid_from", "valid_to", *MEASURE_COLUMNS)
+
+
 def _typed(frame: DataFrame, columns: list[str]) -> DataFrame:
     schema_fields = [f for f in DAILY_SCHEMA.fields if f.name in columns]
     return conform_types(frame, T.StructType(schema_fields)).select(*columns)

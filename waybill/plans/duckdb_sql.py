@@ -61,6 +61,19 @@ DAILY_SUMMARY_SQL = (
     CLEANED_TRIPS_CTE + "SELECT DT_REFE," + _DAILY_MEASURES + "FROM cleaned GROUP BY DT_REFE"
 )
 
+# For each day and UTC date on which trips of it landed, the summary of all landed by then.
+SUMMARY_HISTORY_SQL = CLEANED_TRIPS_CTE + """,
+dated AS (SELECT *, CAST(timezone('UTC', CARGA_EM) AS DATE) AS landed_on FROM cleaned),
+versions AS (
+  SELECT DT_REFE AS day, landed_on AS valid_from,
+    lead(landed_on) OVER (PARTITION BY DT_REFE ORDER BY landed_on) AS valid_to
+  FROM (SELECT DISTINCT DT_REFE, landed_on FROM dated)
+)
+SELECT day AS DT_REFE, valid_from, valid_to,""" + _DAILY_MEASURES + """
+FROM versions JOIN dated ON day IS NOT DISTINCT FROM DT_REFE AND landed_on <= valid_from
+GROUP BY day, valid_from, valid_to
+"""
+
 TRIPS_SCAN_SQL = """
 SELECT DATA_INICIO, CATEGORIA, LOCAL_INICIO, LOCAL_FIM, PROPOSITO, DISTANCIA FROM trip_log
 """

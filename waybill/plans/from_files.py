@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.operators import clean, logbook, reports, summary, uploads
+from waybill.operators import clean, logbook, places, reports, summary, uploads
 from waybill.operators.conform import conform_types
 from waybill.plans import ingest, refresh
 from waybill.schemas import CURATED_LAYER, DAILY_COLUMNS, DAILY_SCHEMA, DAILY_TABLE
@@ -76,6 +76,10 @@ def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.daily_summary(clean.scan_trips(trip_log(spark, data_dir)))
 
 
+def daily_summary_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summary.summary_history(trip_log(spark, data_dir))
+
+
 def daily_trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.daily_trip_count(trip_log(spark, data_dir))
 
@@ -143,6 +147,10 @@ def trips_distance_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return logbook.fill_distances(trip_log(spark, data_dir))
 
 
+def places_unify_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return places.unified_places(trip_log(spark, data_dir))
+
+
 # The curated table after the daily job.
 
 

@@ -129,6 +129,21 @@ def merge_daily(
     return read_table(spark, table)
 
 
+def replace_days(
+    spark: SparkSession, days: DataFrame, fresh: DataFrame, table: str = DAILY_TABLE
+) -> DataFrame:
+    """Replace the curated rows of ``days`` by those of ``fresh``, its days among them; read back.
+
+    A day without a fresh row goes. Other days stay. A NULL day matches only a NULL day.
+    """
+    prepare_curated_table(spark, table)
+    touched = days.select(F.col(DAY).alias("_day")).distinct()
+    current = read_table(spark, table, DAILY_COLUMNS)
+    kept = current.join(touched, F.col(DAY).eqNullSafe(F.col("_day")), "left_anti")
+    replace_table(spark, kept.unionByName(fresh.select(*DAILY_COLUMNS)), table)
+    return read_table(spark, table)
+
+
 def refresh_touched_days(
     spark: SparkSession,
     trips: DataFrame,

@@ -94,3 +94,31 @@ REJECTS_SCHEMA = T.StructType(
         T.StructField("line", T.StringType(), True),
     ]
 )
+
+# Trips landed run by run: each landing is one partition of the tables below.
+LANDING = "landing"
+LANDED_TRIPS_TABLE = f"{RAW_LAYER}.tb_info_transportes_landings"
+LANDED_DAYS_TABLE = f"{LANDED_TRIPS_TABLE}_days"
+LANDED_REJECTS_TABLE = f"{LANDED_TRIPS_TABLE}_rejects"
+LANDED_UPLOADS_TABLE = f"{LANDED_TRIPS_TABLE}_uploads"
+
+# One row per landed upload: its file and when it was uploaded.
+UPLOADS_SCHEMA = T.StructType(
+    [
+        T.StructField("upload_id", T.LongType(), True),
+        T.StructField(LANDING_FILE, T.StringType(), True),
+        T.StructField(LANDED_AT, T.TimestampType(), True),
+    ]
+)
+
+# Raw trips with the upload they came from; without one for trips landed as records.
+LANDED_TRIPS_SCHEMA = T.StructType(LANDED_UPLOAD_SCHEMA.fields + UPLOADS_SCHEMA.fields[1:])
+
+# What each landing adds to each day's summary.
+DAY_PARTS_SCHEMA = T.StructType(
+    [T.StructField(DAY, T.DateType(), True)]
+    + [T.StructField(c, T.LongType(), True) for c in ("QT_CORR", "QT_CORR_NEG", "QT_CORR_PES")]
+    + [T.StructField(c, DISTANCE_TYPE, True) for c in ("VL_MAX_DIST", "VL_MIN_DIST")]
+    + [T.StructField("total_distance", T.DecimalType(20, 1), True)]
+    + [T.StructField(c, T.LongType(), True) for c in ("distances", "QT_CORR_REUNI", "QT_CORR_NAO_REUNI")]
+)

@@ -6,7 +6,7 @@ cleaning rules, not the reader, decide what a value means.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -48,25 +48,33 @@ def upload_lines_from_files(spark: SparkSession, path: str) -> DataFrame:
     file again gives a new upload. Lines are split at line feeds (a carriage
     return before it stays on the line, as the landing expects) and numbered
     from 1; a final line feed ends the last line rather than starting an empty
-    one. A file is read whole by one task, as its header governs all its lines.
+    one.
+
+    Large files are read in blocks by several tasks. Lines are first counted
+    per block; a line's number is its place in the block plus the lines of the
+    blocks before. ``spark.sql.files.maxPartitionBytes`` sets the block size.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("value"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("uploaded_at"),
+    lines = (
+        spark.read.option("lineSep", "\n")
+        .text(path)
+        .select(
+            F.col("value").alias("line"),
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_modification_time").alias("uploaded_at"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_row"),
+        )
     )
-    body = F.regexp_replace(F.col("value"), "\n\\z", "")
-    lines = F.when(F.col("value") == F.lit(""), F.array().cast("array<string>")).otherwise(
-        F.split(body, "\n")
+    blocks = lines.groupBy("file_name", "_block").agg(
+        F.count(F.lit(1)).alias("_lines"), F.min("_row").alias("_first")
     )
-    return files.select(
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    # What to add to a row's number in its task to get its line number.
+    shift = F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first") + 1
+    numbered = lines.join(blocks.select("file_name", "_block", shift.alias("_shift")), ["file_name", "_block"])
+    return numbered.select(
         F.xxhash64("file_name", "uploaded_at").alias("upload_id"),
-        "file_name",
-        "uploaded_at",
-        F.posexplode(lines).alias("pos", "line"),
-    ).select(
-        "upload_id",
-        (F.col("pos") + 1).cast("int").alias("line_no"),
+        (F.col("_row") + F.col("_shift")).cast("int").alias("line_no"),
         "file_name",
         "uploaded_at",
         "line",

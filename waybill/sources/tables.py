@@ -80,6 +80,30 @@ def ensure_table(
     return True
 
 
+def ensure_partitioned_table(spark: SparkSession, table: str, schema: T.StructType, by: str) -> None:
+    """Create a Parquet table with a text partition column ``by`` if it does not exist.
+
+    Each partition is a folder of its own anywhere, which ``set_partition`` names.
+    """
+    layer, _ = _split(table)
+    ensure_layers(spark, layer)
+    columns = ", ".join(_ddl_column(f) for f in schema.fields)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({columns}, `{by}` string) USING parquet "
+        f"PARTITIONED BY (`{by}`) LOCATION '{new_snapshot_path(spark, table)}'"
+    )
+
+
+def set_partition(spark: SparkSession, table: str, by: str, value: str, path: str | None) -> None:
+    """Make a partition read from ``path``, or leave it out (None). Doing so again changes nothing."""
+    partition = f"PARTITION (`{by}` = '{value}')"
+    if path is None:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {partition}")
+    else:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition} LOCATION '{path}'")
+        spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION '{path}'")
+
+
 def drop_table(spark: SparkSession, table: str) -> None:
     """Remove ``table`` from the catalog if it exists.
 
