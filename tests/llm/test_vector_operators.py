@@ -92,8 +92,10 @@ def test_hard_negatives_equal_a_plain_search(spark, monkeypatch):
     rows = [(i, vectors[i].tolist(), int(dice.integers(0, 4))) for i in range(1500)]
     table = _vectors(spark, rows).repartition(3).withColumn("low", F.lit("other"))
     want = _plain_negatives(rows, range(0, 1500, 50))
-    for block in (20_000, 211):
+    for block, at_once in ((20_000, 2_000), (211, 7), (11, 50)):
         monkeypatch.setattr(hard_negatives, "BLOCK_ROWS", block)
+        monkeypatch.setattr(hard_negatives, "ANCHORS_AT_ONCE", at_once)
+        monkeypatch.setattr(hard_negatives, "BOXES_AT_ONCE", at_once)
         found = mine_hard_negatives(table, F.col("vec_id") % 50 == 0).collect()
         assert len(found) == len(want) and {tuple(r) for r in found} == want
 

@@ -4,8 +4,7 @@ Scores are inner products of whole-number vectors. Rows are packed into boxes by
 order: by label, then in slabs along one coordinate after the other. From a box's least
 and greatest coordinates follows the interval that the scores of all its rows lie in. The
 packing is done twice: over the whole table, which gives blocks of bounded size, and within a block, which
-gives a tree of boxes. Anchors go, in chunks, only to blocks whose interval can matter to
-one of them. There a queue takes the box with the highest possible score first, and leaves out boxes outside the
+gives a tree of boxes. An anchor goes only to blocks whose interval can matter to it. There a queue takes the box with the highest possible score first, and leaves out boxes outside the
 wanted window of scores, and those strictly below the last one of the best so far.
 """
 
@@ -22,15 +21,16 @@ from pyspark.sql import functions as F
 from waybill.llm.tables import settle
 from waybill.llm.vectors import filled_vector, longest_vector, usable_vectors
 
-#: Rows of a block, and anchors of a chunk, at most (but for the chance in range sampling).
+#: Rows of a block, and anchors that meet a block in one task.
 BLOCK_ROWS = 20_000
+#: Anchors and boxes that are compared with each other in one task.
+ANCHORS_AT_ONCE = 2_000
+BOXES_AT_ONCE = 2_000
 #: Rows in a box of the lowest level, and boxes in a box above.
 LEAF_ROWS = 64
 FAN_OUT = 16
 #: Components are cut off here, so that scores are exact.
 GREATEST = 1 << 20
-#: Boxes that a chunk of anchors is compared with in one task.
-BOXES_AT_ONCE = 20_000
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
@@ -159,19 +159,20 @@ def _boxes(rows: DataFrame, width: int) -> DataFrame:
 
 
 def _meetings(anchors: DataFrame, boxes: DataFrame, width: int, same: bool, count: int) -> DataFrame:
-    """Which ``block`` can hold one of the best ``count`` rows for an anchor of which ``chunk``."""
+    """For each anchor (``vec_id``) every ``block`` that can hold one of its best ``count`` rows."""
 
-    def choose(key: tuple[pa.Scalar, ...], near: pa.Table, around: pa.Table) -> pa.Table:
+    def choose(near: pa.Table, around: pa.Table) -> pa.Table:
         blocks, sizes = around.column("block").to_numpy(), around.column("n").to_numpy()
         box_labels = np.array(around.column("label").to_pylist(), dtype=str)
         low, high = _matrix(around.column("low"), width), _matrix(around.column("high"), width)
         vectors, labels = _matrix(near.column("embedding"), width), np.array(near.column("label").to_pylist(), dtype=str)
-        used, step = np.zeros(len(blocks), dtype=bool), max(1, 2_000_000 // max(1, len(blocks)))
+        ids, found, step = near.column("vec_id").to_numpy(), [], max(1, 2_000_000 // max(1, len(blocks)))
         lows, highs = near.column("low").to_pylist(), near.column("high").to_pylist()
         for start in range(0, len(vectors) if len(blocks) else 0, step):
             part = slice(start, start + step)
             least, greatest = _intervals(vectors[part], low, high)
             fits = (labels[part, None] == box_labels) == same
+            used = np.zeros_like(fits)
             for k in range(max(map(len, lows[part]))):
                 floor, ceiling = (
                     np.array([side[k] if k < len(side) else none for side in sides[part]])[:, None]
@@ -180,9 +181,11 @@ def _meetings(anchors: DataFrame, boxes: DataFrame, width: int, same: bool, coun
                 # A box that lies in the window as a whole, with rows enough, sets a limit for all others.
                 whole = fits & (sizes > count) & (least >= floor) & (greatest <= ceiling)
                 floor = np.maximum(floor, np.where(whole, least, -np.inf).max(axis=1, keepdims=True))
-                used |= (fits & (greatest >= floor) & (least <= ceiling)).any(axis=0)
-        found = np.unique(blocks[used])
-        return pa.table({"chunk": np.full(len(found), key[0].as_py()), "block": found})
+                used |= fits & (greatest >= floor) & (least <= ceiling)
+            anchor, box = np.nonzero(used)
+            found.append(np.unique(np.stack([ids[part][anchor], blocks[box]]), axis=1))
+        pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), dtype=np.int64)
+        return pa.table({"vec_id": pairs[0], "block": pairs[1]})
 
     chunks = (anchors.agg(F.max("chunk")).first()[0] or 0) + 1
     sets = -(-boxes.count() // BOXES_AT_ONCE) or 1
@@ -190,10 +193,10 @@ def _meetings(anchors: DataFrame, boxes: DataFrame, width: int, same: bool, coun
     def every(number: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(number - 1).cast("long")))
 
-    asked = anchors.select("chunk", "label", "embedding", "low", "high", every(sets).alias("set"))
-    dealt = boxes.withColumns({"set": F.pmod(F.xxhash64("block", "label", "low"), F.lit(sets)).cast("long"), "chunk": every(chunks)})
+    asked = anchors.select("chunk", "vec_id", "label", "embedding", "low", "high", every(sets).alias("set"))
+    dealt = boxes.withColumns({"set": F.pmod(F.xxhash64("block"), F.lit(sets)).cast("long"), "chunk": every(chunks)})
     met = asked.groupBy("chunk", "set").cogroup(dealt.groupBy("chunk", "set"))
-    return settle(met.applyInArrow(choose, "chunk long, block long").distinct())
+    return settle(met.applyInArrow(choose, "vec_id long, block long"))
 
 
 def _best_rows(rows: DataFrame, boxes: DataFrame, anchors: DataFrame, width: int, same: bool, count: int) -> DataFrame:
@@ -216,9 +219,11 @@ def _best_rows(rows: DataFrame, boxes: DataFrame, anchors: DataFrame, width: int
         return pa.table([pa.array(c, t) for c, t in zip(zip(*found) if found else [[]] * 4, kinds)], names)
 
     meetings = _meetings(anchors, boxes, width, same, count)
-    asked = anchors.join(meetings, "chunk").groupBy("chunk", "block")
-    offered = rows.join(meetings, "block").groupBy("chunk", "block")
-    found = asked.cogroup(offered).applyInArrow(look, "anchor_id long, window long, vec_id long, score double")
+    # A block that very many anchors need is read by several tasks, each for a part of them.
+    parts = meetings.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("parts"))
+    asked = anchors.join(meetings, "vec_id").join(parts, "block").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts")).drop("parts")
+    offered = rows.join(parts, "block").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
+    found = asked.groupBy("block", "part").cogroup(offered.groupBy("block", "part")).applyInArrow(look, "anchor_id long, window long, vec_id long, score double")
     best = Window.partitionBy("anchor_id", "window").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
 
@@ -246,7 +251,7 @@ def mine_hard_negatives(
     rows = _packed(usable.drop("_anchor"), "block", BLOCK_ROWS)
     boxes = _boxes(rows, width)
     own = usable.where("_anchor").groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("row"))
-    asked = _packed(own.select("vec_id", "row.*"), "chunk", BLOCK_ROWS)
+    asked = _packed(own.select("vec_id", "row.*"), "chunk", ANCHORS_AT_ONCE)
 
     anything = asked.withColumns({"low": F.array(F.lit(float("-inf"))), "high": F.array(F.lit(float("inf")))})
     found = settle(_best_rows(rows, boxes, anything, width, True, positives))
