@@ -3,7 +3,7 @@
 The model predicts each character from the three before it, by interpolated modified Kneser-Ney
 smoothing. All trusted texts are counted. Every sequence of four characters that any text has gets
 its probability once, through joins of count tables that are sharded by sequence. Texts are dealt
-into chunks of bounded size; each chunk's different sequences are joined with their probabilities,
+into chunks of bounded size by their ids; each chunk's different sequences are joined with their probabilities,
 and its texts are scored with these alone. So no machine ever holds the sequences of all texts, and
 one that every text has is joined only once for each chunk. A text is rejected if its perplexity is
 above what nearly all trusted texts of its language have.
@@ -11,10 +11,12 @@ above what nearly all trusted texts of its language have.
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,31 +53,61 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return grams[keep], rows, starts
 
 
-def with_chunks(docs: DataFrame) -> DataFrame:
-    """Add ``_chunk``, a number that texts of about CHUNK_BYTES together share."""
+def number_of_chunks(docs: DataFrame) -> int:
+    """So many that the texts of one have about CHUNK_BYTES together."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return docs.withColumn("_chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(-(-size // CHUNK_BYTES) or 1)))
+    return -(-size // CHUNK_BYTES) or 1
 
 
-def count_sequences(docs: DataFrame) -> DataFrame:
-    """Every sequence (``gram``) of each ``_chunk``, and how often texts with ``trusted`` true have it there."""
+def chunk_of(doc_id: Column, chunks: int) -> Column:
+    """A document's chunk. What is known of a document can so go there without its text."""
+    return F.pmod(F.xxhash64(doc_id), F.lit(chunks))
 
-    def count(key: tuple[pa.Scalar, ...], texts: pa.Table) -> pa.Table:
+
+def packed_by_chunk(docs: DataFrame, chunks: int) -> DataFrame:
+    """Add ``_chunk`` and compress the ``text``, which is shuffled twice."""
+    chunked = docs.withColumn("_chunk", chunk_of(F.col("doc_id"), chunks))
+    schema = T.StructType([T.StructField("text", T.BinaryType()) if f.name == "text" else f for f in chunked.schema])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        press = zstandard.ZstdCompressor(level=1)
+        for batch in batches:
+            texts = [None if x is None else press.compress(x) for x in batch.column("text").cast(pa.binary()).to_pylist()]
+            columns = [pa.array(texts, pa.binary()) if c == "text" else batch.column(c) for c in schema.names]
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    return chunked.mapInArrow(pack, schema)
+
+
+def _unpacked(texts: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The rows in parts of bounded size, with their text as it was."""
+    press = zstandard.ZstdDecompressor()
+    for batch in texts.to_batches(max_chunksize=256):
+        place = batch.schema.get_field_index("text")
+        plain = [None if x is None else press.decompress(x) for x in batch.column(place).to_pylist()]
+        yield from text_parts(batch.set_column(place, "text", pa.array(plain, pa.binary()).cast(pa.string())), "text")
+
+
+def count_sequences(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Every sequence (``gram``) of each ``_chunk``, and how often texts have it there whose id is in ``trusted``."""
+
+    def count(key: tuple[pa.Scalar, ...], texts: pa.Table, ids: pa.Table) -> pa.Table:
         known, counts = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
-        for batch in texts.to_batches():
-            for part in text_parts(batch, "text"):
-                grams, rows, _ = _grams(part.column("text"))
-                trusted = part.column("trusted").to_numpy(zero_copy_only=False).astype(bool)[rows]
-                other = np.unique(grams[~trusted])
-                own, times = np.unique(grams[trusted], return_counts=True)
-                merged = np.concatenate([known, own, other])
-                known, place = np.unique(merged, return_inverse=True)
-                times = np.concatenate([counts, times, np.zeros(len(other), dtype=np.int64)])
-                counts = np.bincount(place, times, len(known)).astype(np.int64)
+        for part in _unpacked(texts):
+            grams, rows, _ = _grams(part.column("text"))
+            chosen = pc.is_in(part.column("doc_id"), ids.column("doc_id").combine_chunks())
+            chosen = chosen.to_numpy(zero_copy_only=False)[rows]
+            other = np.unique(grams[~chosen])
+            own, times = np.unique(grams[chosen], return_counts=True)
+            merged = np.concatenate([known, own, other])
+            known, place = np.unique(merged, return_inverse=True)
+            times = np.concatenate([counts, times, np.zeros(len(other), dtype=np.int64)])
+            counts = np.bincount(place, times, len(known)).astype(np.int64)
         chunk = np.full(len(known), key[0].as_py(), dtype=np.int64)
         return pa.table({"_chunk": chunk, "gram": known.view(np.int64), "n": counts})
 
-    return docs.select("_chunk", "text", "trusted").groupBy("_chunk").applyInArrow(count, "_chunk long, gram long, n long")
+    texts = docs.select("_chunk", "doc_id", "text").groupBy("_chunk")
+    return texts.cogroup(trusted.groupBy("_chunk")).applyInArrow(count, "_chunk long, gram long, n long")
 
 
 def _discounts(counts: DataFrame) -> list[float]:
@@ -135,7 +167,7 @@ def add_surprise(docs: DataFrame, surprises: DataFrame, keep_text: bool = False)
     """
     kept = [c for c in docs.columns if c not in ("surprise", "characters", "_chunk") and (keep_text or c != "text")]
     schema = T.StructType(
-        [docs.schema[c] for c in kept]
+        [T.StructField("text", T.StringType()) if c == "text" else docs.schema[c] for c in kept]
         + [T.StructField("surprise", T.DoubleType()), T.StructField("characters", T.LongType())]
     )
 
@@ -144,28 +176,27 @@ def add_surprise(docs: DataFrame, surprises: DataFrame, keep_text: bool = False)
         order = np.argsort(table)
         table, surprise = table[order], known.column("surprise").to_numpy()[order]
         scored = []
-        for batch in texts.to_batches():
-            for part in text_parts(batch, "text"):
-                grams, rows, starts = _grams(part.column("text"))
-                own, place = np.unique(grams, return_inverse=True)
-                values = surprise[np.searchsorted(table, own)]
-                sums = np.bincount(rows, values[place], part.num_rows).astype(np.float64)
-                columns = [part.column(c) for c in kept] + [pa.array(sums, pa.float64()), pa.array(np.diff(starts))]
-                scored.append(pa.RecordBatch.from_arrays(columns, schema.names))
+        for part in _unpacked(texts):
+            grams, rows, starts = _grams(part.column("text"))
+            own, place = np.unique(grams, return_inverse=True)
+            values = surprise[np.searchsorted(table, own)]
+            sums = np.bincount(rows, values[place], part.num_rows).astype(np.float64)
+            columns = [part.column(c) for c in kept] + [pa.array(sums, pa.float64()), pa.array(np.diff(starts))]
+            scored.append(pa.RecordBatch.from_arrays(columns, schema.names))
         return pa.Table.from_batches(scored)
 
     texts = docs.select(*dict.fromkeys([*kept, "text", "_chunk"])).groupBy("_chunk")
     return texts.cogroup(surprises.groupBy("_chunk")).applyInArrow(score, schema)
 
 
-def chunk_surprises(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The surprise of every sequence of each chunk of ``docs``.
+def chunk_surprises(docs: DataFrame, labels: DataFrame, chunks: int) -> DataFrame:
+    """The surprise of every sequence of each of the ``chunks`` of ``docs``.
 
     The model is trained on every text that ``labels`` (doc_id, quality) gives quality 1.
     """
-    trusted = labels.where("quality = 1").select("doc_id").distinct().withColumn("trusted", F.lit(True))
-    known = docs.select("doc_id", "text", "_chunk").join(trusted, "doc_id", "left")
-    by_chunk = settle(count_sequences(known.withColumn("trusted", F.coalesce("trusted", F.lit(False)))))
+    doc_id = F.col("doc_id").cast(docs.schema["doc_id"].dataType)
+    trusted = labels.where("quality = 1").select(doc_id.alias("doc_id")).where("doc_id IS NOT NULL").distinct()
+    by_chunk = settle(count_sequences(docs, trusted.withColumn("_chunk", chunk_of(F.col("doc_id"), chunks))))
     sequences = settle(by_chunk.groupBy("gram").agg(F.sum("n").alias("n")))
     return by_chunk.select("_chunk", "gram").join(sequence_surprises(sequences), "gram")
 
@@ -215,7 +246,8 @@ def classify_quality(
     surprising as a mean text of the language and are kept, as is everything when there is no
     trusted text. With ``keep_text`` the texts are returned too.
     """
-    docs = with_chunks(docs)
-    scored = settle(add_surprise(docs, chunk_surprises(docs, labels), keep_text))
+    chunks = number_of_chunks(docs)
+    docs = packed_by_chunk(docs, chunks)
+    scored = settle(add_surprise(docs, chunk_surprises(docs, labels, chunks), keep_text))
     limits = language_limits(scored, labels, share, margin)
     return judge(scored, limits)
