@@ -5,18 +5,20 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from waybill.llm import toxicity
 from waybill.llm.personal_data import find_personal_data
 from waybill.llm.pieces import PieceModel, decode_ids, encode_texts
 from waybill.llm.queries import piece_model_path
-from waybill.llm.rules import judge_quality, text_statistics
+from waybill.llm.rules import judge_quality, robust_distances, text_statistics
 from waybill.llm.toxicity import passages, score_toxicity, train_toxicity
 from waybill.llm.words import LETTERS, words_of
 
@@ -98,6 +100,17 @@ def test_personal_data_matches_a_plain_search(spark):
         assert [tuple(s) for s in row.spans if s.kind != "secret"] == want
 
 
+def test_time_grows_with_the_matches_of_a_text(spark):
+    # Made-up text of very many addresses; "_fixed" is also a name that the operator works with.
+    text = "1.2.3.4 " * 40_000
+    table = _docs(spark, [text]).withColumn("_fixed", F.lit("kept"))
+    start = time.monotonic()
+    (row,) = find_personal_data(table).collect()
+    assert time.monotonic() - start < 60
+    assert [tuple(s) for s in row.spans] == [("ip", 8 * i, 8 * i + 7) for i in range(40_000)]
+    assert row["_fixed"] == "kept"
+
+
 def test_credentials_are_found_without_labels_and_long_runs_are_cheap(spark):
     dice = random.Random(6)
     # Made-up credentials among ordinary words with a number.
@@ -148,6 +161,14 @@ def test_passages_are_the_segments_no_other_beats():
         assert all(x[1] < y[0] for x, y in zip(found, found[1:]))
 
 
+def test_time_for_passages_grows_with_their_number():
+    # Each word begins lower than all before it, so that none joins another.
+    places = list(range(0, 600_000, 3))
+    start = time.monotonic()
+    assert len(passages(places, [1.0] * len(places), 1.0)) == len(places)
+    assert time.monotonic() - start < 10
+
+
 def test_toxic_texts_are_told_from_others_held_out(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
@@ -190,3 +211,31 @@ def test_toxicity_of_empty_input(spark):
     model = train_toxicity(docs, labels)
     assert [r.score for r in score_toxicity(docs, model).collect()] == [0.0, 0.0, 0.0]
     assert score_toxicity(docs.limit(0), model).count() == 0
+
+
+def _measured(spark, groups):
+    """Made-up features: each group (lang, source) has its centre, spread and number of rows."""
+    dice = np.random.default_rng(16)
+    rows = []
+    for lang, source, centre, spread, number in groups:
+        rows += [(lang, source, (centre + spread * dice.normal(size=4)).tolist()) for _ in range(number)]
+    return spark.createDataFrame(rows, "lang string, source string, features array<double>")
+
+
+def test_outliers_are_far_from_their_own_group(spark):
+    groups = [("en", "a", 5.0, 0.3, 900), ("en", "b", 9.0, 0.3, 600), ("en", "c", 5.0, 0.3, 5), (None, None, 1.0, 0.3, 400)]
+    planted = [("en", "a", 9.0, 0.1, 150), (None, None, 9.0, 0.1, 60)]
+    table = _measured(spark, groups).withColumn("odd", F.lit(0)).union(_measured(spark, planted).withColumn("odd", F.lit(1)))
+    rows = robust_distances(table, ["lang", "source"]).collect()
+    assert len(rows) == table.count()
+    assert min(r.distance for r in rows if r.odd) > 60
+    assert sum(r.distance > 60 for r in rows if not r.odd) <= 5
+
+
+def test_an_outlier_verdict_does_not_jump_with_the_size_of_its_group(spark):
+    found = []
+    for number in (150, 199, 200, 250):
+        table = _measured(spark, [("en", "big", 5.0, 0.3, 2000), ("en", "small", 6.0, 0.3, number)])
+        table = table.union(spark.createDataFrame([("en", "small", [7.5] * 4)], table.schema))
+        found.append(max(r.distance for r in robust_distances(table, ["lang", "source"]).collect() if r.features == [7.5] * 4))
+    assert max(b / a for a, b in zip(found, found[1:])) < 1.5 and min(b / a for a, b in zip(found, found[1:])) > 0.67

@@ -60,52 +60,63 @@ def _weights(hashes: np.ndarray, times: np.ndarray, common: dict[str, np.ndarray
 def common_runs(texts: DataFrame) -> dict[str, np.ndarray]:
     """Word runs that a share of at least COMMON of the texts have, with their weights.
 
-    The weight is log(texts / texts with the run). Each task names the runs that are common in a
-    chunk of its texts, with their counts there. A run that is common overall is so in some
-    chunk, and what is missed in the others is under COMMON of all texts. At most 1 / COMMON
-    times the mean number of runs of a text are common, which bounds the result.
-
-    Of a chunk's texts that agree in their smallest hash only one is counted. These are mostly near
-    copies, and a large group of copies would else make its own words common, and its few changed
-    words weigh the more.
+    The weight is log(texts / texts with the run). Each task first names the runs that half that share of a
+    chunk of its texts has, with their number. What is missed is under half the share of all texts, so every common
+    run is among those named for the other half. The texts with these runs are then counted over the whole
+    table, so the weights do not depend on how texts lie in partitions. At most 2 / COMMON times
+    the mean number of runs of a text are named, which bounds what is held.
+
+    Texts that agree in their smallest hash count as one. These are mostly near copies, and a large
+    group of copies would else make its own words common, and its few changed words weigh the more.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts_held, held, seen = 0, [], set()
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts_held, held = 0, []
         for batch in batches:
             if batch.num_rows >= 1000 and held:  # a small last batch joins the one before
                 yield _common(texts_held, held)
-                texts_held, held, seen = 0, [], set()
+                texts_held, held = 0, []
             texts_held += batch.num_rows
-            held += [_runs_of_new(part.column("text"), seen) for part in text_parts(batch, "text")]
+            held += [_runs(part.column("text"))[1] for part in text_parts(batch, "text")]
         if held:
             yield _common(texts_held, held)
 
     total = texts.count()
-    counts = texts.select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
-    rows = sorted((r["run"] % (1 << 64), r["n"]) for r in counts.where(F.col("n") >= max(2, COMMON * total)).collect())
+    named = texts.select("text").mapInArrow(name, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    named = named.where(F.col("n") >= COMMON / 2 * total)
+    known = np.sort(np.array([row["run"] for row in named.collect()], dtype=np.int64).view(np.uint64))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_parts(batch, "text"):
+                rows, hashes, _ = _runs(part.column("text"))
+                if not len(rows):
+                    continue
+                place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+                found = np.flatnonzero(known[place] == hashes)
+                pairs = np.unique(np.stack([hashes[found], _smallest(rows, hashes)[found]]), axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in np.ascontiguousarray(pairs)], ["run", "text"])
+
+    rows = []
+    if len(known):
+        pairs = texts.select("text").mapInArrow(find, "run long, text long").distinct()
+        counts = pairs.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= max(2, COMMON * total))
+        rows = sorted((r["run"] % (1 << 64), r["n"]) for r in counts.collect())
     return {
         "runs": np.array([run for run, _ in rows], dtype=np.uint64),
         "weights": np.array([math.log((total + 1) / n) for _, n in rows], dtype=np.float64),
     }
 
 
-def _runs_of_new(texts: pa.Array, seen: set[int]) -> np.ndarray:
-    """The runs of the texts whose smallest hash is not in ``seen``, which it joins."""
-    rows, hashes, _ = _runs(texts)
-    if not len(rows):
-        return hashes
+def _smallest(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """For each run the smallest scrambled hash in its text."""
     starts = np.flatnonzero(np.diff(rows, prepend=-1))
-    new = []
-    for smallest in np.minimum.reduceat(mix(hashes), starts).tolist():
-        new.append(smallest not in seen)
-        seen.add(smallest)
-    return hashes[np.repeat(new, np.diff(starts, append=len(rows)))]
+    return np.repeat(np.minimum.reduceat(mix(hashes), starts), np.diff(starts, append=len(rows)))
 
 
 def _common(texts: int, held: list[np.ndarray]) -> pa.RecordBatch:
     runs, times = np.unique(np.concatenate(held), return_counts=True)
-    often = times >= max(2, COMMON * texts)
+    often = times >= COMMON / 2 * texts
     return pa.RecordBatch.from_arrays([pa.array(runs[often].view(np.int64)), pa.array(times[often])], ["run", "n"])
 
 

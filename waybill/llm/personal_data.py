@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.tables import settle
+from waybill.llm.tables import passing_others, settle
 
 # In all patterns, \G or the look-behind lets a match begin only where a run of its characters does:
 # from within the run it would fail just the same. This keeps long runs cheap.
@@ -37,6 +37,8 @@ KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "github_pat_", "glpat-",
 CONTEXT = r"(?i)(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|credential)s?[\x22'\x20]*[:=][\x22'\x20]*$"
 #: Characters before a token that its context is read from.
 CONTEXT_LENGTH = 40
+#: Matches of a text that are placed together.
+BLOCK_MATCHES = 200
 
 
 def _luhn(digits: Column) -> Column:
@@ -67,11 +69,22 @@ def _is_ip(match: Column) -> Column:
     return match.rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$")
 
 
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed only once, however often the body names it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def _spans(text: Column, pattern: str, holds: Callable[[Column], Column]) -> Column:
-    """The matches of a pattern that hold: start, end (in code points), the match, the text before it."""
+    """The matches of a pattern that hold: start, end (in code points), the match, the text before it.
+
+    Spark copies an array for each element added to it. So matches are placed in blocks, and then the blocks,
+    which keeps the work in line with the number of matches.
+    """
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
-    found = F.arrays_zip(matches.alias("match"), F.slice(between, 1, F.size(matches)).alias("before"))
+    found = F.arrays_zip(matches.alias("match"), between.alias("before"))
+    none = F.array().cast("array<struct<start:int,end:int,match:string,before:string>>")
+    nowhere = F.lit(0).alias("at")
 
     def place(a: Column, x: Column) -> Column:
         start = a["at"] + F.length(x["before"])
@@ -81,9 +94,28 @@ def _spans(text: Column, pattern: str, holds: Callable[[Column], Column]) -> Col
         )
         return F.struct(end.alias("at"), F.when(holds(x["match"]), F.array_append(a["spans"], span)).otherwise(a["spans"]).alias("spans"))
 
-    none = F.array().cast("array<struct<start:int,end:int,match:string,before:string>>")
-    placed = F.aggregate(found, F.struct(F.lit(0).alias("at"), none.alias("spans")), place, lambda a: a["spans"])
-    return F.when(text.rlike(pattern), placed).otherwise(none)
+    def shift(a: Column, block: Column) -> Column:
+        moved = F.transform(
+            block["spans"],
+            lambda s: F.struct(
+                (s["start"] + a["at"]).alias("start"), (s["end"] + a["at"]).alias("end"), s["match"].alias("match"), s["before"].alias("before")
+            ),
+        )
+        return F.struct((a["at"] + block["at"]).alias("at"), F.array_append(a["blocks"], moved).alias("blocks"))
+
+    def placed(pairs: Column) -> Column:
+        # The last pair has the text after the last match, and none itself.
+        starts = F.sequence(F.lit(1), F.size(pairs) - 1, F.lit(BLOCK_MATCHES))
+        blocks = F.transform(
+            starts,
+            lambda i: F.aggregate(
+                F.slice(pairs, i, F.least(F.lit(BLOCK_MATCHES), F.size(pairs) - i)), F.struct(nowhere, none.alias("spans")), place
+            ),
+        )
+        start = F.struct(nowhere, F.array().cast("array<array<struct<start:int,end:int,match:string,before:string>>>").alias("blocks"))
+        return F.aggregate(blocks, start, shift, lambda a: F.flatten(a["blocks"]))
+
+    return F.when(text.rlike(pattern), _with(found, placed)).otherwise(none)
 
 
 def _votes(span: Column) -> list[Column]:
@@ -162,6 +194,7 @@ def train_secrets(tokens: DataFrame) -> SecretModel:
     return _fit([(flags, n, b) for (_, flags, n), b in zip(rows, belief)])
 
 
+@passing_others("doc_id", "text")
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Replace ``text`` by ``spans``: an array of (kind, start, end), by kind, then by start.
 

@@ -93,6 +93,7 @@ def text_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         *[count(kind) for kind in base],
         F.sha2(fixed.cast("binary"), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"),
+        (F.size("spans") > 0).alias("has_personal_data"),
     )
 
 

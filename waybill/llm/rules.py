@@ -106,17 +106,19 @@ def _features() -> list[Column]:
     ]
 
 
+#: Rows like the mean one of the group above that are added to each group.
+PRIOR_ROWS = 20
 #: Spread below which a feature is not measured any finer: texts differ by this much anyway.
 LEAST_SPREAD = (0.05, 0.05, 0.05, 0.05)
 
 
-def _centre_and_inverse(count: float, sums: list[float], products: list[float]) -> list[float]:
-    """Mean and inverse covariance (row by row) from a subset's sums."""
+def _estimate(count: float, sums: list[float], products: list[float]) -> list[float]:
+    """Mean, inverse covariance (row by row) and log determinant of the covariance, from a subset's sums."""
     size = len(LEAST_SPREAD)
     mean = np.array(sums) / count
     covariance = np.array(products).reshape(size, size) / count - np.outer(mean, mean)
     covariance += np.diag(np.square(LEAST_SPREAD))
-    return [*mean.tolist(), *np.linalg.inv(covariance).ravel().tolist()]
+    return [*mean.tolist(), *np.linalg.inv(covariance).ravel().tolist(), float(np.linalg.slogdet(covariance)[1])]
 
 
 def _distance(features: Column, estimate: Column) -> Column:
@@ -127,48 +129,62 @@ def _distance(features: Column, estimate: Column) -> Column:
     return sum(terms[1:], terms[0])
 
 
-def robust_distances(
-    rows: DataFrame, groups: list[str], share: float = 0.75, steps: int = 4, least_rows: int = 200
-) -> DataFrame:
+def _key(groups: list[str]) -> Column:
+    return F.to_json(F.struct(F.lit(len(groups)).alias("of"), *groups))
+
+
+def robust_distances(rows: DataFrame, groups: list[str], share: float = 0.75, steps: int = 4) -> DataFrame:
     """Add ``distance``: squared Mahalanobis distance from the bulk of the row's group.
 
-    ``features`` (array of doubles) is measured. Groups are the distinct values of ``groups``,
-    NULL being one value; groups of fewer than ``least_rows`` rows have no bulk of their own
-    and are taken together. The first estimate is the coordinate-wise median; each step keeps
-    the ``share`` of rows closest to the last one.
+    ``features`` (array of doubles) is measured. Groups are the distinct values of ``groups``, NULL being one
+    value. The bulk is the ``share`` of a group's rows whose covariance has the least determinant: from two starts,
+    the group's medians and the bulk of the group above, each step keeps the rows closest to the last estimate, and
+    the start that ends with the smaller determinant counts.
+
+    The group above is that of all ``groups`` but the last, up to all rows together. PRIOR_ROWS rows like its mean one
+    are added to each group. So a small group is judged much like the larger one, and ever less so
+    as it grows.
     """
-    estimate = F.udf(_centre_and_inverse, T.ArrayType(T.DoubleType()), useArrow=False)
     size, columns = len(LEAST_SPREAD), rows.columns
-    rows = rows.withColumn("_group", F.to_json(F.struct(*groups)))
-    small = settle(rows.groupBy("_group").count().where(F.col("count") < least_rows).select("_group"))
-    small = small.withColumn("_small", F.lit(True))
-    own = F.when(F.col("_small"), "small groups").otherwise(F.col("_group"))
-    rows = rows.join(small, "_group", "left").select(*columns, own.alias("_group"))
-
-    def measured(estimates: DataFrame) -> DataFrame:
-        distance = _distance(F.col("features"), F.col("estimate"))
-        return rows.join(estimates, "_group").withColumn("distance", distance).drop("estimate")
-
+    estimate = F.udf(_estimate, T.ArrayType(T.DoubleType()), useArrow=False)
     feature = [F.col("features")[i] for i in range(size)]
     medians = F.array(*[F.percentile_approx(x, 0.5, 1000) for x in feature])
     spread = [1.0 / s**2 if i == j else 0.0 for i, s in enumerate(LEAST_SPREAD) for j in range(size)]
-    first = F.concat(medians, F.array(*map(F.lit, spread)))
-    estimates = settle(rows.groupBy("_group").agg(first.alias("estimate")))
-    for _ in range(steps):
-        near = measured(estimates)
-        limits = near.groupBy("_group").agg(F.percentile_approx("distance", share, 1000).alias("limit"))
-        sums = (
-            near.join(settle(limits), "_group")
-            .where("distance <= limit")
-            .groupBy("_group")
-            .agg(
-                F.count(F.lit(1)).cast("double").alias("n"),
-                F.array(*[F.sum(x) for x in feature]).alias("sums"),
-                F.array(*[F.sum(x * y) for x in feature for y in feature]).alias("products"),
+    at_medians = F.concat(medians, F.array(*map(F.lit, [*spread, 0.0])))
+    moments = F.array(*feature, *[x * y for x in feature for y in feature])
+    distance = _distance(F.col("features"), F.col("estimate"))
+    above = None
+    for level in range(len(groups) + 1):
+        keyed = rows.select("features", _key(groups[:level]).alias("_group"), _key(groups[: max(0, level - 1)]).alias("_above"))
+        starts = keyed.groupBy("_group", "_above").agg(at_medians.alias("estimate"))
+        if above is None:
+            prior = F.array_repeat(F.lit(0.0), size + size * size)
+            starts = starts.select("_group", F.lit(0).alias("start"), "estimate", prior.alias("prior"))
+        else:
+            both = F.posexplode(F.array("estimate", "upper")).alias("start", "estimate")
+            starts = starts.join(above, "_above").select("_group", "prior", both)
+        starts = settle(starts)
+        tried = starts
+        for _ in range(steps):
+            near = keyed.join(tried.select("_group", "start", "estimate"), "_group").withColumn("distance", distance)
+            limits = settle(near.groupBy("_group", "start").agg(F.percentile_approx("distance", share, 1000).alias("limit")))
+            kept = near.join(limits, ["_group", "start"]).where("distance <= limit").select("_group", "start", moments.alias("moments"))
+            sums = kept.groupBy("_group", "start").agg(
+                F.count(F.lit(1)).alias("n"), F.array(*[F.sum(F.col("moments")[i]) for i in range(size + size * size)]).alias("sums")
+            )
+            added = 0 if above is None else PRIOR_ROWS
+            total = F.zip_with("sums", "prior", lambda own, upper: own + added * upper)
+            sums = sums.join(starts.select("_group", "start", "prior"), ["_group", "start"]).select(
+                "_group", "start", (F.col("n") + added).cast("double").alias("n"), total.alias("sums"), "prior"
             )
-        )
-        estimates = settle(sums.select("_group", estimate("n", "sums", "products").alias("estimate")))
-    return measured(estimates).drop("_group")
+            halves = F.slice("sums", 1, size), F.slice("sums", size + 1, size * size)
+            mean = F.transform("sums", lambda x: x / F.col("n"))
+            tried = settle(sums.select("_group", "start", estimate("n", *halves).alias("estimate"), mean.alias("mean")))
+        best = tried.groupBy("_group").agg(F.min(F.struct(F.element_at("estimate", -1).alias("spread"), "start", "estimate", "mean")).alias("best"))
+        best = settle(best.select("_group", "best.estimate", "best.mean"))
+        above = best.select(F.col("_group").alias("_above"), F.col("estimate").alias("upper"), F.col("mean").alias("prior"))
+    keyed = rows.withColumn("_group", _key(groups))
+    return keyed.join(best, "_group").select(*columns, distance.alias("distance"))
 
 
 @passing_others("lang", "source", "text")

@@ -75,8 +75,10 @@ def passages(places: list[int], gains: list[float], loss: float) -> list[tuple[i
 
     Every other word costs ``loss``. Segments are kept as candidates with the total before and
     after them; a new one joins back to the last candidate that began lower, if it ended lower.
+    Each candidate knows the last one that began lower than itself, so those between are never
+    looked at again and the time is linear in the places.
     """
-    found: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, -1
     for place, gain in zip(places, gains, strict=True):
         total -= loss * (place - last - 1)
@@ -84,13 +86,13 @@ def passages(places: list[int], gains: list[float], loss: float) -> list[tuple[i
         while True:
             k = len(found) - 1
             while k >= 0 and found[k][2] >= before:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][3] >= total:
                 break
             first, before = found[k][0], found[k][2]
             del found[k:]
-        found.append((first, place, before, total))
-    return [(first, end, after - before) for first, end, before, after in found]
+        found.append((first, place, before, total, k))
+    return [(first, end, after - before) for first, end, before, after, _ in found]
 
 
 def _text_passages(texts: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, dict[int, list]]:
