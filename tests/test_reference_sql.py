@@ -32,6 +32,8 @@ CASES = {
     "daily_route_counts": (from_files.daily_route_counts, sql.ROUTE_COUNTS_SQL),
     "daily_peak_trips": (from_files.daily_peak_trips, sql.PEAK_TRIPS_SQL),
     "monthly_distance_report": (from_files.monthly_distance_report, sql.MONTHLY_DISTANCES_SQL),
+    "monthly_totals_cube": (from_files.monthly_totals_cube, sql.MONTHLY_TOTALS_SQL),
+    "places_unify_spellings": (from_files.places_unify_spellings, sql.PLACE_SPELLINGS_SQL),
     "trips_distance_fill": (from_files.trips_distance_fill, sql.FILLED_DISTANCES_SQL),
     "uploads_reject_reasons": (from_files.uploads_reject_reasons, sql.UPLOAD_REJECT_REASONS_SQL),
     "daily_table_listing": (from_files.daily_table_listing, sql.CURATED_LISTING_SQL),

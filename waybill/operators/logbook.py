@@ -17,6 +17,7 @@ from waybill.schemas import (
     END,
     ORIGIN,
     PERSONAL,
+    PURPOSE,
     START,
     TRIP_COLUMNS,
 )
@@ -101,6 +102,37 @@ def monthly_distances(trips: DataFrame) -> DataFrame:
     )
 
 
+def monthly_totals(trips: DataFrame) -> DataFrame:
+    """Trips, distance and different routes by month, category and purpose, with every subtotal.
+
+    ``by_month``, ``by_category`` and ``by_purpose`` tell which of the three a row is split by; the others are
+    NULL in it. A NULL month, category or purpose is a value like any other. Trips are totalled for each route first, so
+    that different routes need no further pass, and a frequent one is spread over many tasks.
+    """
+    distance = F.coalesce(DISTANCE, F.lit(0).cast(DISTANCE_TYPE))
+    month = F.trunc(DAY, "month").alias("month")
+    split = ["month", CATEGORY, PURPOSE]
+    cleaned = clean_trips(scan_trips(trips)).select(month, CATEGORY, PURPOSE, ORIGIN, DESTINATION, distance.alias("distance"))
+    totals = cleaned.groupBy(*split, ORIGIN, DESTINATION).agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("distance").cast(TOTAL_TYPE).alias("distance")
+    )
+    # One array entry for each of the eight ways to split; a flag keeps "not split by" from a NULL value.
+    ways = [[bool(n & 1 << k) for k in range(3)] for n in range(8)]
+    flags = ["by_month", "by_category", "by_purpose"]
+    options = F.array(
+        *[
+            F.struct(*[F.lit(used).alias(f) for used, f in zip(way, flags)], *[F.when(F.lit(used), F.col(c)).alias(c) for used, c in zip(way, split)])
+            for way in ways
+        ]
+    )
+    spread = totals.select(F.explode(options).alias("way"), ORIGIN, DESTINATION, "trips", "distance").select("way.*", ORIGIN, DESTINATION, "trips", "distance")
+    routes = spread.groupBy(*flags, *split, ORIGIN, DESTINATION).agg(F.sum("trips").alias("trips"), F.sum("distance").alias("distance"))
+    named = F.col(ORIGIN).isNotNull() & F.col(DESTINATION).isNotNull()
+    return routes.groupBy(*flags, *split).agg(
+        F.sum("trips").alias("trips"), F.sum("distance").cast(TOTAL_TYPE).alias("distance"), F.count_if(named).alias("routes")
+    )
+
+
 def fill_distances(trips: DataFrame) -> DataFrame:
     """Cleaned trips, with a missing or unreadable distance replaced by its route's median.
 

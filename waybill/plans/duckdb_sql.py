@@ -237,6 +237,44 @@ SELECT month, trips, CAST(distance AS DECIMAL(20,1)) AS distance,
 FROM sums
 """
 
+MONTHLY_TOTALS_SQL = CLEANED_TRIPS_CTE + """,
+months AS (SELECT *, CAST(date_trunc('month', DT_REFE) AS DATE) AS month FROM cleaned)
+SELECT grouping(month) = 0 AS by_month, grouping(CATEGORIA) = 0 AS by_category, grouping(PROPOSITO) = 0 AS by_purpose,
+  month, CATEGORIA, PROPOSITO, CAST(count(*) AS BIGINT) AS trips,
+  CAST(coalesce(sum(DISTANCIA), 0) AS DECIMAL(20,1)) AS distance,
+  CAST(count(DISTINCT {'a': LOCAL_INICIO, 'b': LOCAL_FIM})
+    FILTER (WHERE LOCAL_INICIO IS NOT NULL AND LOCAL_FIM IS NOT NULL) AS BIGINT) AS routes
+FROM months GROUP BY CUBE (month, CATEGORIA, PROPOSITO) HAVING count(*) > 0
+"""
+
+# Spellings with the same name are one place. A name goes on to the most used name one edit away that has at
+# least ten times its uses, as often as there is one.
+PLACE_SPELLINGS_SQL = r"""
+WITH RECURSIVE uses AS (
+  SELECT spelling, count(*) AS uses,
+    trim(regexp_replace(lower(nfc_normalize(spelling)), '[\s\x{A0}]+', ' ', 'g')) AS name
+  FROM (SELECT unnest([LOCAL_INICIO, LOCAL_FIM]) AS spelling FROM trip_log) WHERE spelling IS NOT NULL GROUP BY ALL
+),
+names AS (
+  SELECT name, CAST(sum(uses) AS BIGINT) AS uses, first(spelling ORDER BY uses DESC, spelling) AS place,
+    regexp_replace(name, '[^0-9]', '', 'g') AS digits
+  FROM uses GROUP BY name
+),
+steps AS (
+  SELECT a.name, first(b.name ORDER BY b.uses DESC, b.name) AS corrected
+  FROM names a JOIN names b ON b.uses >= 10 * a.uses AND a.digits = b.digits
+    AND abs(length(a.name) - length(b.name)) <= 1 AND length(a.name) >= 5 AND length(b.name) >= 5
+  WHERE levenshtein(a.name, b.name) = 1 GROUP BY a.name
+),
+walk AS (
+  SELECT name, name AS reached FROM names
+  UNION ALL SELECT walk.name, corrected FROM walk JOIN steps ON steps.name = reached
+),
+final AS (SELECT name, reached FROM walk WHERE reached NOT IN (SELECT name FROM steps))
+SELECT spelling, CAST(u.uses AS BIGINT) AS uses, place
+FROM uses u JOIN final USING (name) JOIN names n ON n.name = reached
+"""
+
 # The median in tenths: the mean of the two middle values, halves away from zero.
 FILLED_DISTANCES_SQL = CLEANED_TRIPS_CTE + """,
 ranked AS (
