@@ -1,7 +1,8 @@
 """From raw documents to token ids for training, in five stages.
 
 Each stage takes the session, the documents that the stage before kept, and the folder of all tables,
-and returns documents with the same columns; the last one returns token ids.
+and returns documents with the same columns; the last one returns token ids. An empty table gives an
+empty one. Columns beyond those of DOCUMENT may have any names and are passed on.
 """
 
 from __future__ import annotations
@@ -23,7 +24,10 @@ DOCUMENT = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_well_written(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that a model of trusted texts does not reject."""
+    """Documents that a model of trusted texts does not reject.
+
+    Documents with a NULL or empty text stay. Repeated rows are judged alike.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
 
     @passing_others(*DOCUMENT)
@@ -34,7 +38,10 @@ def keep_well_written(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines copied from earlier ones; those with nothing left go."""
+    """Documents without lines copied from earlier ones; those with nothing left go.
+
+    Earlier means a smaller doc_id. NULL and empty texts stay as they are.
+    """
 
     @passing_others(*DOCUMENT)
     def left(known: DataFrame) -> DataFrame:
@@ -47,16 +54,27 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    groups = near_copy_groups(docs.select("doc_id", "text"))
-    kept = groups.where("kept").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    keyed = docs.withColumn("_text_key", F.unhex(F.md5(F.coalesce("text", F.lit("")))))
-    joined = keyed.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")))
-    return joined.dropDuplicates(["doc_id", "_text_key"]).select(*docs.columns)
+    """One document of each group of near copies: the one with the smallest doc_id.
+
+    Documents without a word are copies of nothing and stay. Of repeated rows one stays.
+    """
+
+    @passing_others(*DOCUMENT)
+    def single(known: DataFrame) -> DataFrame:
+        groups = near_copy_groups(known.select("doc_id", "text"))
+        kept = groups.where("kept").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+        keyed = known.withColumn("_text_key", F.unhex(F.md5(F.coalesce("text", F.lit("")))))
+        joined = keyed.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")))
+        return joined.dropDuplicates(["doc_id", "_text_key"]).drop("_id", "_key", "_text_key")
+
+    return single(docs).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in the order of a mix of sources; those of small sources come more than once."""
+    """Documents in the order of a mix of sources; those of small sources come more than once.
+
+    A NULL source is one like any other, and a NULL text has no bytes.
+    """
 
     @passing_others(*DOCUMENT)
     def ordered(known: DataFrame) -> DataFrame:
@@ -68,7 +86,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to its text again."""
+    """Token ids of each document, and whether they decode to its text again.
+
+    A NULL or empty text has none; a NULL one counts as not exact.
+    """
     model = piece_model_path()
     encoded = encode_texts(docs.select("doc_id", "lang", "source", "text", F.md5("text").alias("digest")), model)
     decoded = decode_ids(encoded, model)
