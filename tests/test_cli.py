@@ -6,6 +6,7 @@ import uuid
 
 from waybill.__main__ import main
 from waybill.operators.summary import daily_summary
+from waybill.schemas import LANDED_TRIPS_TABLE
 
 
 def test_refresh_and_strict_refresh(spark, data_root, capsys):
@@ -38,3 +39,16 @@ def test_stream_summary_catches_up_and_stops(spark, data_root, tmp_path, capsys)
     assert main(args) == 0
     got = sorted((tuple(r) for r in spark.table(table).collect()), key=repr)
     assert got == sorted((tuple(r) for r in daily_summary(trips).collect()), key=repr)
+
+
+def test_land_new_uploads_once_and_withdraw_them(spark, data_root, capsys):
+    lines = f"{data_root}/sf0.001/trip_upload_lines.parquet"
+    outputs = []
+    for _ in range(2):
+        assert main(["land-new", "--lines", lines]) == 0
+        outputs.append(capsys.readouterr().out)
+    assert outputs[0] == outputs[1]
+    landed = spark.table(LANDED_TRIPS_TABLE)
+    assert landed.count() == landed.select("upload_id", "line_no").distinct().count() > 0
+    assert main(["withdraw", "--since", "2000-01-01T00:00:00+00:00", "--until", "2100-01-01T00:00:00+00:00"]) == 0
+    assert spark.table(LANDED_TRIPS_TABLE).count() == 0

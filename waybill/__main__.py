@@ -7,6 +7,8 @@ Examples::
     python -m waybill incremental --trips /data/trip_log --since 2025-07-01T00:00:00+00:00
     python -m waybill land --lines /data/trip_upload_lines
     python -m waybill land --files /data/uploads/2025/12/
+    python -m waybill land-new --files /data/uploads/
+    python -m waybill withdraw --since 2024-12-01T00:00:00+00:00 --until 2025-01-01T00:00:00+00:00
     python -m waybill stream-summary --trips /data/landing/ --checkpoint /data/checkpoints/daily
 """
 
@@ -21,6 +23,7 @@ from pyspark.sql import SparkSession
 from waybill.operators.summary import daily_summary
 from waybill.operators.clean import scan_trips
 from waybill.plans.ingest import land_uploads, refresh_from_uploads
+from waybill.plans.landings import land_new_uploads, withdraw_files
 from waybill.plans.refresh import BadTripsError, merge_daily, refresh_daily, refresh_touched_days
 from waybill.schemas import DAILY_TABLE, RAW_TABLE, REJECTS_TABLE
 from waybill.sources.files import read_trips, upload_lines_from_files
@@ -40,6 +43,14 @@ def _parser() -> argparse.ArgumentParser:
         )
         p.add_argument("--table", default=DAILY_TABLE, help="curated table (layer.name)")
 
+    def lines_args(p: argparse.ArgumentParser) -> None:
+        source = p.add_mutually_exclusive_group(required=True)
+        source.add_argument(
+            "--lines",
+            help="Parquet of uploaded lines (upload_id, line_no, file_name, uploaded_at, line)",
+        )
+        source.add_argument("--files", help="folder of uploaded CSV files")
+
     refresh = sub.add_parser("refresh", help="recompute and replace the whole curated table")
     trips_args(refresh)
     refresh.add_argument(
@@ -58,12 +69,7 @@ def _parser() -> argparse.ArgumentParser:
     land = sub.add_parser(
         "land", help="land uploaded files as the raw trip table and its quarantine"
     )
-    source = land.add_mutually_exclusive_group(required=True)
-    source.add_argument(
-        "--lines",
-        help="Parquet of uploaded lines (upload_id, line_no, file_name, uploaded_at, line)",
-    )
-    source.add_argument("--files", help="folder of uploaded CSV files")
+    lines_args(land)
     land.add_argument("--raw-table", default=RAW_TABLE)
     land.add_argument("--rejects-table", default=REJECTS_TABLE)
     land.add_argument(
@@ -71,6 +77,17 @@ def _parser() -> argparse.ArgumentParser:
     )
     land.add_argument("--table", default=DAILY_TABLE)
 
+    land_new = sub.add_parser(
+        "land-new", help="land only uploads that aren't landed yet and refresh the days they touch"
+    )
+    lines_args(land_new)
+
+    withdraw = sub.add_parser(
+        "withdraw", help="take back files that landed trips in a period and repair the curated days"
+    )
+    for name in ("--since", "--until"):
+        withdraw.add_argument(name, required=True, help="ISO time with offset")
+
     stream = sub.add_parser(
         "stream-summary", help="keep the curated table current from a folder of landed trips"
     )
@@ -105,12 +122,22 @@ def main(argv: list[str] | None = None) -> int:
         print(f"{args.table}: {result.count()} days")
         return 0
 
-    if args.job == "land":
+    if args.job == "withdraw":
+        result = withdraw_files(
+            spark, datetime.fromisoformat(args.since), datetime.fromisoformat(args.until)
+        )
+        print(f"{DAILY_TABLE}: {result.count()} days")
+        return 0
+
+    if args.job in ("land", "land-new"):
         lines = (
             upload_lines_from_files(spark, args.files)
             if args.files
             else spark.read.parquet(args.lines)
         )
+        if args.job == "land-new":
+            print(f"{DAILY_TABLE}: {land_new_uploads(spark, lines).count()} days")
+            return 0
         if args.publish:
             result = refresh_from_uploads(
                 spark, lines, args.raw_table, args.rejects_table, args.table

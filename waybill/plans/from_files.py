@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.operators import clean, logbook, outings, places, reports, routes, summary, uploads
+from waybill.operators import categories, clean, demand, logbook, outings, places, reports, routes, summary, uploads
 from waybill.operators.conform import conform_types
 from waybill.plans import ingest, refresh
 from waybill.schemas import CURATED_LAYER, DAILY_COLUMNS, DAILY_SCHEMA, DAILY_TABLE
@@ -151,10 +151,18 @@ def trips_distance_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return logbook.fill_distances(trip_log(spark, data_dir))
 
 
+def trips_category_suggest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return categories.suggest_categories(trip_log(spark, data_dir))
+
+
 def trips_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return outings.round_trips(trip_log(spark, data_dir))
 
 
+def origin_volume_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.volume_shifts(trip_log(spark, data_dir))
+
+
 def routes_distance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.longer_than_way_round(trip_log(spark, data_dir))
 
