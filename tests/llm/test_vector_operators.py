@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from waybill.llm import hard_negatives
+from waybill.llm import close_vectors, hard_negatives
 from waybill.llm.hard_negatives import mine_hard_negatives
 from waybill.llm.vector_codes import Slices, encode_vectors, train_codebooks
 
@@ -106,3 +106,38 @@ def test_hard_negatives_of_odd_vectors(spark):
     found = mine_hard_negatives(_vectors(spark, rows), F.lit(True)).collect()
     assert {tuple(r) for r in found} == _plain_negatives(used, [i for i, *_ in used])
     assert mine_hard_negatives(_vectors(spark, rows).limit(0), F.lit(True)).count() == 0
+
+
+def _plain_links(vectors):
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    linked = units @ units.T >= 0.95
+    group = np.arange(len(units))
+    while not np.array_equal(lower := np.where(linked, group[None], len(units)).min(axis=1), group):
+        group = lower
+    return {i: (int(linked[i].sum()) - 1, int(group[i])) for i in range(len(units))}
+
+
+def test_links_over_many_blocks_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(close_vectors, "BLOCK_ROWS", 60)
+    dice = np.random.default_rng(19)
+    for centres, noise in ((25, 0.03), (25, 0.12), (900, 0.0)):
+        around = dice.normal(size=(centres, 8))
+        vectors = around[dice.integers(0, centres, 900)] + noise * dice.normal(size=(900, 8))
+        table = _vectors(spark, [(i, v.tolist(), 0) for i, v in enumerate(vectors)])
+        vectors = vectors.astype(np.float32).astype(float)
+        found = {r.vec_id: (r.n_links, r.component_id) for r in close_vectors.close_vectors(table).collect()}
+        assert found == _plain_links(vectors)
+
+
+def test_vectors_skip_more_blocks_as_these_become_more(spark, monkeypatch):
+    monkeypatch.setattr(close_vectors, "BLOCK_ROWS", 100)
+    dice = np.random.default_rng(20)
+    around = dice.normal(size=(400, 16))
+    shares = []
+    for number in (1000, 4000):
+        vectors = around[dice.integers(0, number // 10, number)] + 0.02 * dice.normal(size=(number, 16))
+        units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+        rows = [(i.to_bytes(16, "big"), 1, u.tobytes()) for i, u in enumerate(units)]
+        dealt = close_vectors._dealt(spark.createDataFrame(rows, "key binary, copies long, unit binary"), 0.95)
+        shares.append(dealt.count() / number / dealt.select("block").distinct().count())
+    assert shares[1] < 0.75 * shares[0] and shares[1] < 0.5

@@ -1,7 +1,8 @@
 """All pairs of vectors above a cosine similarity, found through cover trees.
 
 On the unit sphere a cosine of c is a distance of sqrt(2 - 2c), for which the triangle
-inequality holds. Vectors are dealt out to blocks of bounded size. Each block gets a cover tree:
+inequality holds. A few vectors serve as pivots, and each vector lies in the cell of its nearest one; cells are split
+into blocks of bounded size. A vector goes to the blocks of another cell only if one there can be close enough. Each block gets a cover tree:
 nested levels of centres with halving radii, where each centre stands for all vectors
 below it. Two trees are then walked down together. A pair of nodes too far apart for any link is
 dropped with all below it, and a pair so close that everything below is linked is counted as a
@@ -25,6 +26,8 @@ from waybill.llm.tables import settle
 
 #: Different vectors in a block.
 BLOCK_ROWS = 6_000
+#: Most pivots; beyond that only blocks become more.
+PIVOTS = 256
 #: Radii of the levels, from the top.
 RADII = (0.5, 0.25, 0.125, 0.0625)
 #: Node or vector pairs looked at together.
@@ -209,6 +212,55 @@ def _unit(values) -> np.ndarray | None:
     return vector / np.linalg.norm(vector)
 
 
+def _cells(vectors: DataFrame, least: float) -> DataFrame:
+    """Add ``cell``, the number of each vector's nearest pivot, and ``near``, the cells that can hold links of it.
+
+    Vectors of cells i and j lie on different sides of the plane halfway between the pivots, so a vector further from
+    that plane than a link is long has none on the other side. Pivots are a fixed choice by hash. Vectors
+    of another length than theirs only link among themselves and share the first cell.
+    """
+    count = min(PIVOTS, -(-vectors.count() // BLOCK_ROWS))
+    chosen = [np.frombuffer(r.unit, dtype=np.float64) for r in vectors.orderBy(F.xxhash64("key"), "key").limit(count).collect()]
+    pivots = np.array([p for p in chosen if len(p) == len(chosen[0])]).reshape(-1, len(chosen[0]) if chosen else 1)
+    between = np.linalg.norm(pivots[:, None, :] - pivots[None], axis=2) if len(pivots) else np.zeros((0, 0))
+    reach = math.sqrt(2 - 2 * least) * between + SLACK
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            cells, near = np.zeros(len(batch), dtype=np.int64), [[0]] * len(batch)
+            fits = np.flatnonzero(batch["unit"].str.len() == 8 * pivots.shape[1])
+            if len(fits):
+                units = np.frombuffer(b"".join(batch["unit"].iloc[fits]), dtype=np.float64).reshape(len(fits), -1)
+                cosines = units @ pivots.T
+                own = cosines.argmax(axis=1)
+                cells[fits] = own
+                possible = cosines.max(axis=1)[:, None] - cosines <= reach[own]
+                for row, flags in zip(fits, possible):
+                    near[row] = np.flatnonzero(flags).tolist()
+            yield batch.assign(cell=cells, near=near)
+
+    schema = "key binary, copies long, unit binary, cell long, near array<long>"
+    return settle(vectors.select("key", "copies", "unit").mapInPandas(place, schema))
+
+
+def _dealt(vectors: DataFrame, least: float) -> DataFrame:
+    """The vectors with their ``block``, once for each pair (``low``, ``high``) of blocks to be compared."""
+    placed = _cells(vectors, least)
+    sizes = dict(placed.groupBy("cell").count().collect())
+    parts = [-(-sizes.get(cell, 0) // BLOCK_ROWS) for cell in range(max(sizes, default=0) + 1)]
+    first = np.cumsum([0, *parts]).tolist()
+    firsts, counts = F.array(*map(F.lit, first)), F.array(*map(F.lit, parts))
+    cell = F.col("cell").cast("int")
+    block = F.get(firsts, cell) + F.pmod(F.xxhash64("key"), F.get(counts, cell)).cast("int")
+    # An empty cell has no blocks, and a sequence can't be empty.
+    blocks = F.transform(
+        F.filter("near", lambda c: F.get(counts, c.cast("int")) > 0),
+        lambda c: F.sequence(F.get(firsts, c.cast("int")), F.get(firsts, c.cast("int") + 1) - 1),
+    )
+    spread = placed.withColumn("block", block).select("key", "copies", "unit", "block", F.explode(F.flatten(blocks)).alias("other"))
+    return spread.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+
+
 def close_vectors(table: DataFrame, least: float = 0.95) -> DataFrame:
     """For each row of ``table`` (vec_id, embedding) its links to vectors of cosine >= ``least``.
 
@@ -228,21 +280,16 @@ def close_vectors(table: DataFrame, least: float = 0.95) -> DataFrame:
     rows = settle(table.select("vec_id", "embedding").mapInPandas(prepare, f"vec_id {id_type}, key binary, unit binary"))
     vectors = rows.where("key IS NOT NULL").groupBy("key").agg(F.count(F.lit(1)).alias("copies"), F.first("unit").alias("unit"))
     vectors = settle(vectors)
-    blocks = max(1, -(-vectors.count() // BLOCK_ROWS))
-    vectors = vectors.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int"))
-    others = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")
-    dealt = vectors.select("*", others).withColumns(
-        {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    )
+    dealt = _dealt(vectors, least)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         found = []
         for _, same in group.groupby(group["unit"].str.len()):
             low, high = same["block"] == same["low"], same["block"] == same["high"]
             sides = [same[low], same[high]]
-            units = [np.frombuffer(b"".join(s["unit"]), dtype=np.float64).reshape(len(s), -1) for s in sides]
-            if not len(units[0]) or not len(units[1]):
+            if not len(sides[0]) or not len(sides[1]):
                 continue
+            units = [np.frombuffer(b"".join(s["unit"]), dtype=np.float64).reshape(len(s), -1) for s in sides]
             itself = bool((same["low"] == same["high"]).iloc[0])
             if itself:
                 units[1] = units[0]
