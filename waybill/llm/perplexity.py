@@ -103,6 +103,7 @@ def count_sequences(docs: DataFrame, trusted: DataFrame) -> DataFrame:
             known, place = np.unique(merged, return_inverse=True)
             times = np.concatenate([counts, times, np.zeros(len(other), dtype=np.int64)])
             counts = np.bincount(place, times, len(known)).astype(np.int64)
+        pa.default_memory_pool().release_unused()
         chunk = np.full(len(known), key[0].as_py(), dtype=np.int64)
         return pa.table({"_chunk": chunk, "gram": known.view(np.int64), "n": counts})
 

@@ -211,6 +211,12 @@ class PieceModel:
                 parts += ids
         return b"".join(parts)
 
+    def forget(self) -> None:
+        """Empty the lookup tables. Workers are used again by other jobs, which need the memory."""
+        self._compatible.clear()
+        self._words.clear()
+        pa.default_memory_pool().release_unused()
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids; bytes that form no character become U+FFFD each."""
         if not len(ids):
@@ -273,6 +279,7 @@ def encode_texts(
                 values = pa.array(np.frombuffer(b"".join(coded), dtype=np.int32))
                 column = pa.ListArray.from_arrays(pa.array(ends), values)
                 yield pa.RecordBatch.from_arrays([part.column(c) for c in kept] + [column], kept + [ids])
+        model.forget()
 
     return docs.select(*kept, text).mapInArrow(encode, schema)
 
@@ -296,5 +303,6 @@ def decode_ids(
                 yield pa.RecordBatch.from_arrays(
                     [part.column(c) for c in kept] + [pa.array(texts, pa.string())], kept + [text]
                 )
+        model.forget()
 
     return docs.select(*kept).mapInArrow(decode, schema)
