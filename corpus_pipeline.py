@@ -92,7 +92,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     model = piece_model_path()
     encoded = encode_texts(docs.select("doc_id", "lang", "source", "text", F.md5("text").alias("digest")), model)
-    decoded = decode_ids(encoded, model)
+    # One after the other, so that each core needs only one Python worker, not two side by side.
+    decoded = decode_ids(settle(encoded), model)
     return decoded.select(
         "doc_id", "lang", "source", "token_ids", F.md5("decoded").eqNullSafe(F.col("digest")).alias("exact")
     )
