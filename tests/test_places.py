@@ -55,3 +55,12 @@ def test_places_equal_a_comparison_of_all_pairs(spark):
     assert {tuple(r) for r in found} == _plain(uses) and len(found) == len(uses)
     assert len({r.place for r in found}) < len(found) / 2
     assert unified_places(trips.limit(0)).count() == 0
+
+
+def test_following_corrections_repeats_no_earlier_work(spark):
+    # Every further correction once read, spelled out and compared all names anew.
+    trips = spark.createDataFrame([("Porto", "porto")] * 60 + [("portu", None)], "LOCAL_INICIO string, LOCAL_FIM string")
+    found = unified_places(trips)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "EvalPython" not in plan and "Generate" not in plan
+    assert {tuple(r) for r in found.collect()} == {("Porto", 60, "Porto"), ("porto", 60, "Porto"), ("portu", 1, "Porto")}
