@@ -8,7 +8,7 @@ import statistics
 from collections import defaultdict
 from decimal import Decimal
 
-from waybill.operators.routes import longer_than_way_round
+from waybill.operators.routes import longer_than_way_round, shortest_ways
 
 RAW = "DATA_INICIO string, CATEGORIA string, LOCAL_INICIO string, LOCAL_FIM string, PROPOSITO string, DISTANCIA string"
 
@@ -50,3 +50,10 @@ def test_long_chains_and_empty_tables(spark):
     trips = spark.createDataFrame(rows, RAW)
     assert [tuple(r) for r in longer_than_way_round(trips).collect()] == [("p0", "p12", 1, Decimal("12.1"), Decimal("12.0"), 1)]
     assert longer_than_way_round(trips.limit(0)).count() == 0
+
+
+def test_only_ways_that_serve_a_road_are_kept(spark):
+    # From each place one road to the next; only the long one from the first to the last has a way round.
+    roads = [(i, i + 1, 10) for i in range(6)] + [(0, 6, 61), (0, 9, 100)]
+    found = shortest_ways(spark.createDataFrame(roads, "a long, b long, length long")).collect()
+    assert sorted(map(tuple, found)) == sorted([(i, i + 1, 10) for i in range(6)] + [(0, 6, 60), (0, 9, 100)])

@@ -13,24 +13,38 @@ ROUTE = [ORIGIN, DESTINATION]
 
 
 def shortest_ways(roads: DataFrame) -> DataFrame:
-    """The least total ``length`` of any chain of ``roads`` (a, b, length), where it matters to a road.
+    """For each of the ``roads`` (a, b, length) the least total length of any chain of roads from a to b.
 
     Lengths are whole and above zero. Ways start with single roads; in each round those found last are
-    prolonged by one more road, and only the ones that are shorter than before stay. A way as long as the
-    longest road from its start can't shorten any road and is dropped. Ends when no way gets shorter.
+    prolonged by one more road, and only the ones that are shorter than before stay. A road with a shorter
+    way round is part of no shortest way, so it prolongs none from then on. A way that can't go on without getting as
+    long as the longest road from its start can't shorten any other and is dropped. Ends when no way gets shorter.
     """
     reach = roads.groupBy("a").agg(F.max("length").alias("reach"))
-    steps = roads.select(F.col("a").alias("b"), F.col("b").alias("next"), F.col("length").alias("step"))
-    known = latest = roads.select("a", "b", "length")
-    while not latest.isEmpty():
-        longer = latest.join(steps, "b").select("a", F.col("next").alias("b"), (F.col("length") + F.col("step")).alias("length"))
-        longer = longer.join(reach, "a").where((F.col("length") < F.col("reach")) & (F.col("a") != F.col("b")))
-        tried = longer.groupBy("a", "b").agg(F.min("length").alias("tried"))
-        both = stored(known.join(tried, ["a", "b"], "full_outer"))
-        shorter = F.col("length").isNull() | (F.col("tried") < F.col("length"))
-        latest = both.where(shorter & F.col("tried").isNotNull()).select("a", "b", F.col("tried").alias("length"))
-        known = both.select("a", "b", F.least("length", "tried").alias("length"))
-    return known
+    onward = roads.groupBy(F.col("a").alias("b")).agg(F.min("length").alias("onward"))
+    goes_on = F.coalesce(F.col("length") + F.col("onward") < F.col("reach"), F.lit(False))
+
+    def kept(ways: DataFrame) -> DataFrame:
+        ways = ways.join(onward, "b", "left").withColumn("latest", F.col("latest") & goes_on)
+        return stored(ways.where(F.col("road").isNotNull() | goes_on).select("a", "b", "reach", "road", "length", "latest"))
+
+    ways = kept(roads.join(reach, "a").select("a", "b", "reach", F.col("length").alias("road"), "length", F.lit(True).alias("latest")))
+    while not ways.where("latest").isEmpty():
+        steps = ways.where("length = road").select(F.col("a").alias("b"), F.col("b").alias("next"), F.col("length").alias("step"))
+        # All ways from one place are prolonged together, so that the shortest are found before anything is shuffled.
+        latest = ways.where("latest").select("a", "b", F.col("reach").alias("limit"), "length").repartition("a")
+        longer = latest.join(steps, "b").select("a", F.col("next").alias("b"), "limit", (F.col("length") + F.col("step")).alias("tried"))
+        longer = longer.where((F.col("tried") < F.col("limit")) & (F.col("a") != F.col("b")))
+        tried = longer.groupBy("a", "b").agg(F.max("limit").alias("limit"), F.min("tried").alias("tried"))
+        shorter = F.col("tried").isNotNull() & (F.col("length").isNull() | (F.col("tried") < F.col("length")))
+        ways = kept(
+            ways.drop("latest")
+            .join(tried, ["a", "b"], "full_outer")
+            .select(
+                "a", "b", F.coalesce("reach", "limit").alias("reach"), "road", F.least("length", "tried").alias("length"), shorter.alias("latest")
+            )
+        )
+    return ways.where("road IS NOT NULL").select("a", "b", "length")
 
 
 def longer_than_way_round(trips: DataFrame) -> DataFrame:
@@ -45,9 +59,14 @@ def longer_than_way_round(trips: DataFrame) -> DataFrame:
     counts = stored(driven.groupBy(*ROUTE, tenths.alias("tenths")).agg(F.count(F.lit(1)).alias("n")))
     typical = F.round(F.percentile("tenths", 0.5, F.col("n"))).cast("bigint")
     routes = stored(counts.groupBy(*ROUTE).agg(F.sum("n").alias("trips"), typical.alias("length")))
-    roads = routes.select(F.col(ORIGIN).alias("a"), F.col(DESTINATION).alias("b"), "length")
-    ways = shortest_ways(roads).select(F.col("a").alias(ORIGIN), F.col("b").alias(DESTINATION), F.col("length").alias("way"))
-    wrong = routes.join(ways, ROUTE).where(F.col("way") < F.col("length"))
+    # Numbers stand for the places, whose names can be long.
+    places = routes.select(F.explode(F.array(*ROUTE)).alias("place")).distinct()
+    places = stored(places.withColumn("number", F.monotonically_increasing_id()))
+    for place, number in zip(ROUTE, "ab"):
+        routes = routes.join(places.select(F.col("place").alias(place), F.col("number").alias(number)), place)
+    routes = stored(routes)
+    ways = shortest_ways(routes.select("a", "b", "length")).withColumnRenamed("length", "way")
+    wrong = routes.join(ways, ["a", "b"]).where(F.col("way") < F.col("length"))
     longer = F.sum(F.when(F.col("tenths") > F.col("way"), F.col("n")).otherwise(0)).alias("longer_trips")
 
     def kilometres(value: Column) -> Column:
