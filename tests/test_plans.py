@@ -83,3 +83,9 @@ def test_a_hot_upload_is_split_in_the_header_join(spark):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_exact_repeats_are_counted_without_moving_whole_trips(spark, data_root):
+    text = _formatted(from_files.trips_quality_by_file(spark, f"{data_root}/sf0.001"))
+    assert "hashpartitioning(ARQUIVO" in text
+    assert not re.search(r"hashpartitioning\([^)]*LOCAL_INICIO", text)

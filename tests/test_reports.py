@@ -42,6 +42,11 @@ def test_quality_counts_missing_bad_and_repeated_rows_by_file(spark):
     ]
 
 
+def test_a_value_in_another_column_is_no_repeat(spark):
+    trips = [_trip(origin="A", destination=None), _trip(origin=None, destination="A"), _trip(origin=None, destination="A")]
+    assert _rows(quality_by_file(spark.createDataFrame(trips, RAW))) == [("f1", 3, 0, 0, 0, 0, 1)]
+
+
 def test_label_variants_and_what_they_count_as(spark):
     categories = ["Negocio", " Negocio ", "negocio", "Negocio\t", "Pessoal", "Pessoal", None]
     purposes = ["Reunião", "Reunião ", "reunião", "", "  ", None, None]

@@ -29,13 +29,20 @@ from waybill.schemas import (
 def quality_by_file(trips: DataFrame) -> DataFrame:
     """Per landing file: trips, missing and unreadable starts and distances, exact repeats.
 
-    Exact repeats compare every column (NULL equal to NULL). Identical rows
-    are first collapsed with a count, which Spark pre-aggregates before the
-    shuffle; the per-file totals are then summed from those groups, so the
-    input is read once.
+    Exact repeats compare every column (NULL equal to NULL), by 128 bits of two hashes of the whole row:
+    a group needs little memory however long the texts are. Identical rows are first collapsed with a
+    count, which Spark pre-aggregates before the shuffle; the per-file totals are then summed from
+    those groups, so the input is read once.
     """
-    columns = trips.columns
-    groups = trips.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
+    # Hashing skips a NULL, so each value comes with whether it is one.
+    values = [value for c in trips.columns for value in (F.col(c), F.col(c).isNull())]
+    groups = trips.groupBy(
+        LANDING_FILE,
+        F.when(F.col(START).isNull(), "missing").when(is_bad_start(START), "bad").alias("start"),
+        F.when(F.col(DISTANCE).isNull(), "missing").when(is_bad_distance(DISTANCE), "bad").alias("distance"),
+        F.xxhash64(*values).alias("hash"),
+        F.xxhash64(*reversed(values)).alias("other_hash"),
+    ).agg(F.count(F.lit(1)).alias("n"))
     n = F.col("n")
 
     def rows_where(cond: Column) -> Column:
@@ -43,10 +50,10 @@ def quality_by_file(trips: DataFrame) -> DataFrame:
 
     return groups.groupBy(LANDING_FILE).agg(
         F.sum(n).cast("bigint").alias("trips"),
-        rows_where(F.col(START).isNull()).alias("missing_start"),
-        rows_where(is_bad_start(START)).alias("bad_start"),
-        rows_where(F.col(DISTANCE).isNull()).alias("missing_distance"),
-        rows_where(is_bad_distance(DISTANCE)).alias("bad_distance"),
+        rows_where(F.col("start") == "missing").alias("missing_start"),
+        rows_where(F.col("start") == "bad").alias("bad_start"),
+        rows_where(F.col("distance") == "missing").alias("missing_distance"),
+        rows_where(F.col("distance") == "bad").alias("bad_distance"),
         (F.sum(n) - F.count(F.lit(1))).cast("bigint").alias("repeat_rows"),
     )
 
