@@ -106,3 +106,10 @@ def test_withdrawn_files_leave_no_trace(spark, monkeypatch, name, calls):
     assert "f9" in faulty
     assert _bag(spark.table(tables.trips).select(*trips.columns)) == _bag(left)
     assert _bag(spark.table(tables.curated)) == _bag(daily_summary(left.select(*TRIP_COLUMNS)))
+
+
+def test_trips_are_dealt_into_parts_before_they_are_sorted_by_landing(spark):
+    tables = _tables()
+    land_trips(spark, _records(spark).repartition(8), F.date_format("CARGA_EM", "yyyy-MM-dd"), tables)
+    landed = spark.table(tables.trips).select("landing", F.input_file_name().alias("file")).distinct()
+    assert {r["count"] for r in landed.groupBy("landing").count().collect()} == {1}

@@ -156,9 +156,12 @@ def land_new_uploads(spark: SparkSession, lines: DataFrame, tables: LandingTable
 
 
 def _write_trips(trips: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Write trips and their day parts by landing, and read both back."""
+    """Write trips and their day parts by landing, and read both back.
+
+    Writing sorts each task's trips by landing, so they are first dealt into parts of bounded size.
+    """
     spark = trips.sparkSession
-    trips.write.partitionBy(LANDING).parquet(f"{folder}/trips")
+    trips.hint("rebalance", LANDING).write.partitionBy(LANDING).parquet(f"{folder}/trips")
     # A written folder without rows has no schema to read.
     schema = trips.select(*[c for c in trips.columns if c != LANDING], LANDING).schema
     written = spark.read.schema(schema).parquet(f"{folder}/trips")
