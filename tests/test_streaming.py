@@ -18,7 +18,7 @@ from waybill.streaming.summary import (
     start_daily_summary_stream,
     upsert_days_sink,
 )
-from waybill.streaming.uploads import land_batch_sink, start_upload_stream
+from waybill.streaming.uploads import carrying_batches, land_batch_sink, start_upload_stream
 
 RAW = (
     "DATA_INICIO string, CATEGORIA string, LOCAL_INICIO string, LOCAL_FIM string, "
@@ -130,6 +130,54 @@ def test_upload_stream_equals_the_batch_landing(spark, tmp_path):
     assert REJECTS_TABLE != rejects_table
 
 
+def test_headers_may_come_many_batches_later(spark, tmp_path):
+    """Each upload's header comes later than that of the one before; lines of the first come after it too."""
+    header = "DISTANCIA,DATA_INICIO,DATA_FIM,CATEGORIA,LOCAL_INICIO,LOCAL_FIM,PROPOSITO"
+    at, batches = dt.datetime(2025, 3, 1, 9), []
+    for batch in range(6):
+        rows = [(batch, 1, header)] + [(upload, 10 * batch + 2, f"{batch}.5,a,b,c,d,e,f") for upload in range(7)]
+        rows += [(upload, 10 * batch + 3, text) for upload, text in ((0, "a,b"), (5, '"open,1'), (6, ""))]
+        batches.append(spark.createDataFrame([(u, n, "f.csv", at, text) for u, n, text in rows], LINES))
+    root, raw_table = str(tmp_path / "landed"), f"late_{uuid.uuid4().hex[:8]}.raw"
+    (tmp_path / "none").mkdir()
+    stream = spark.readStream.schema(LINES).parquet(str(tmp_path / "none"))
+    start_upload_stream(spark, stream, str(tmp_path / "ck"), root, raw_table, f"{raw_table}_rejects").awaitTermination()
+    sink = land_batch_sink(root, raw_table, f"{raw_table}_rejects")
+    for batch_id, batch in enumerate(batches):
+        sink(batch, batch_id)
+        if batch_id == 3:
+            sink(batch, batch_id)  # again, as after a crash
+    lines = batches[0]
+    for batch in batches[1:]:
+        lines = lines.union(batch)
+    classified = classify_lines(lines)
+    columns = [f.name for f in LANDED_UPLOAD_SCHEMA.fields]
+    assert _bag(read_table(spark, raw_table, columns)) == _bag(landed_rows(classified))
+    # Upload 6 has no header yet, so its lines wait.
+    rejects = rejected_rows(classified).where("upload_id <> 6")
+    assert _bag(read_table(spark, f"{raw_table}_rejects")) == _bag(rejects)
+
+
+def test_few_folders_hold_what_earlier_batches_carried_over():
+    assert [carrying_batches(n) for n in (0, 1, 2, 3, 8, 11)] == [[], [0], [1], [2, 1], [7], [10, 9, 7]]
+    assert max(len(carrying_batches(n)) for n in range(5000)) == 12
+
+
+def test_upload_stream_needs_no_python_step_for_each_upload(spark, tmp_path):
+    landing, raw_table = str(tmp_path / "landing"), f"plan_{uuid.uuid4().hex[:8]}.raw"
+    at = dt.datetime(2025, 3, 1, 9)
+    spark.createDataFrame([(1, 2, "f.csv", at, "a")], LINES).write.parquet(landing)
+    plans = []
+
+    def note(batch, batch_id):
+        plans.append(batch._jdf.queryExecution().toString())
+
+    stream = spark.readStream.schema(LINES).parquet(landing)
+    places = str(tmp_path / "ck"), str(tmp_path / "landed")
+    start_upload_stream(spark, stream, *places, raw_table, f"{raw_table}_rejects", sink=note).awaitTermination()
+    assert len(plans) == 1 and "Pandas" not in plans[0] and "Python" not in plans[0]
+
+
 def _crash_after(sink):
     """A sink that does its work, then fails as a process would between write and commit."""
     calls = []

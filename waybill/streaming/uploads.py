@@ -1,34 +1,26 @@
 """Landing uploaded trip lines continuously, with the same parsing as the batch landing.
 
 Lines arrive in any batches, so a record may come before or after its
-upload's header. A small stateful step remembers the header line (and holds
-back the rare lines that arrive before it) and tags every other line with its
-header text. The parsing itself is the batch landing's JVM-side
-``classify_lines``.
-
-The state is keyed by upload and a salt bucket (``line_no`` modulo
-``buckets``); the header line is copied into every bucket of its upload. A
-very large upload is thus split over ``buckets`` tasks instead of one, at the
-cost of ``buckets`` small copies of each header in the state.
-
-Each micro-batch writes its records and rejects into folders named after the
-batch id, replacing what a failed attempt of the same batch left, so a
-restart from the checkpoint neither loses nor repeats a record. The raw
-table and the quarantine read every batch folder under their roots.
+upload's header. Each micro-batch keeps the headers it brings, and the lines
+whose header has not come yet, for the batches after it. A line is landed by
+the first batch that has both the line and its header. The parsing is the
+batch landing's ``classify_lines``.
+
+Each micro-batch writes into folders named after the batch id and only reads
+what earlier batches wrote. Running it again replaces what a failed attempt
+left, so a restart from the checkpoint neither loses nor repeats a record. The
+raw table and the quarantine read every batch folder under their roots.
 """
 
 from __future__ import annotations
 
-import io
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from waybill.operators.uploads import classify_lines, landed_rows, rejected_rows
+from waybill.operators.uploads import NO_HEADER, classify_lines, landed_rows, rejected_rows
 from waybill.schemas import (
     LANDED_UPLOAD_SCHEMA,
     RAW_LAYER,
@@ -39,94 +31,90 @@ from waybill.schemas import (
 from waybill.sources.tables import ensure_layers, ensure_table, point_table_at
 
 _LINE_COLUMNS = ["upload_id", "line_no", "file_name", "uploaded_at", "line"]
-TAGGED_SCHEMA = (
-    "upload_id long, line_no int, file_name string, uploaded_at timestamp, "
-    "line string, header_line string"
-)
-STATE_SCHEMA = "header_line string, held string"
-DEFAULT_BUCKETS = 8
-
-
-def _header_tagger():
-    """The per-upload state function. It is built in a closure so that it is shipped to the
-    Python workers by value and needs nothing but pandas there."""
-    columns = list(_LINE_COLUMNS)
-
-    def _read_held(held: str) -> pd.DataFrame:
-        return pd.read_json(
-            io.StringIO(held), orient="records", dtype=False,
-            convert_dates=False, keep_default_dates=False,
-        )
-
-    def tag_with_header(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        """Emit each line of one upload with the upload's header line, once the header is known.
-
-        Lines that arrive before the header are held in the state (as JSON,
-        with times as epoch nanoseconds) and released with the batch that
-        brings it.
-        """
-        header, held = state.get if state.exists else (None, None)
-        frames = [_read_held(held)] if held else []
-        for batch in batches:
-            lines = batch[columns].copy()
-            lines["uploaded_at"] = lines["uploaded_at"].astype("int64")
-            is_header = lines["line_no"] == 1
-            if header is None and is_header.any():
-                header = lines.loc[is_header, "line"].iloc[0]
-            frames.append(lines.loc[~is_header])
-        if not frames:
-            return
-        lines = pd.concat(frames, ignore_index=True)
-        if header is None:
-            state.update((None, lines.to_json(orient="records")))
-            return
-        state.update((header, None))
-        lines["uploaded_at"] = pd.to_datetime(lines["uploaded_at"].astype("int64"))
-        yield lines.assign(header_line=header)
-
-    return tag_with_header
-
-
-def tag_lines_with_header(lines: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Streaming record lines, each carrying its upload's header line in ``header_line``.
-
-    Header lines themselves are consumed (they are not records). The state
-    keeps each upload's header for the life of the stream (``buckets`` small
-    rows per upload).
+LINES_SCHEMA = "upload_id long, line_no int, file_name string, uploaded_at timestamp, line string"
+HEADERS_SCHEMA = "upload_id long, header_line string, header_batch long"
+
+
+def carrying_batches(batches: int) -> list[int]:
+    """Ids of the batches whose folders hold all that the first ``batches`` batches carried over.
+
+    Every second batch takes over the folder before its own, every fourth the last two of
+    those, and so on. So a long-lived stream reads few folders, and writes a row again only
+    when the number of batches since has doubled.
     """
-    is_header = F.col("line_no") == 1
-    buckets_of_line = F.when(is_header, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(
-        F.array(F.pmod(F.col("line_no"), F.lit(buckets)))
-    )
-    salted = lines.select(*_LINE_COLUMNS, F.explode(buckets_of_line).alias("_bucket"))
-    return salted.groupBy("upload_id", "_bucket").applyInPandasWithState(
-        _header_tagger(), TAGGED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    found = []
+    while batches:
+        found.append(batches - 1)
+        batches &= batches - 1
+    return found
+
+
+def _read_batches(spark: SparkSession, root: str, batches: Iterable[int], schema: str) -> DataFrame:
+    paths = [f"{root}/batch-{b}" for b in batches]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def carry_headers(batch: DataFrame, batch_id: int, root: str) -> DataFrame:
+    """Keep the header lines of a batch under ``root``; return those of all uploads so far.
+
+    ``header_batch`` is the batch that first brought the header.
+    """
+    spark = batch.sparkSession
+    earlier, now = carrying_batches(batch_id), carrying_batches(batch_id + 1)
+    known = _read_batches(spark, root, earlier, HEADERS_SCHEMA)
+    found = batch.where("line_no = 1").groupBy("upload_id").agg(F.min("line").alias("header_line"))
+    new = found.where("header_line IS NOT NULL").join(known, "upload_id", "left_anti")
+    taken_over = _read_batches(spark, root, sorted(set(earlier) - set(now)), HEADERS_SCHEMA)
+    rows = new.withColumn("header_batch", F.lit(batch_id).cast("long")).unionByName(taken_over)
+    rows.write.mode("overwrite").parquet(f"{root}/batch-{batch_id}")
+    return _read_batches(spark, root, now, HEADERS_SCHEMA)
+
+
+def tag_lines_with_header(batch: DataFrame, batch_id: int, headers: DataFrame, waiting_root: str) -> DataFrame:
+    """The lines that a batch has to deal with, each with its upload's header line in ``header_line``.
+
+    These are its own lines but the headers, the waiting lines whose header it brought, and
+    the lines still waiting in folders that it takes over. Without a header yet, it is NULL.
+    """
+    spark = batch.sparkSession
+    earlier, now = carrying_batches(batch_id), carrying_batches(batch_id + 1)
+    own = batch.select(*_LINE_COLUMNS).where("NOT line_no <=> 1")
+    tagged = own.join(headers, "upload_id", "left").drop("header_batch")
+    if not earlier:
+        return tagged
+    brought = headers.where(F.col("header_batch") == batch_id).drop("header_batch")
+    released = _read_batches(spark, waiting_root, earlier, LINES_SCHEMA).join(brought, "upload_id")
+    tagged = tagged.unionByName(released)
+    if taken_over := sorted(set(earlier) - set(now)):
+        still = _read_batches(spark, waiting_root, taken_over, LINES_SCHEMA).join(headers, "upload_id", "left_anti")
+        tagged = tagged.unionByName(still.withColumn("header_line", F.lit(None).cast("string")))
+    return tagged
 
 
 def land_batch_sink(
     output_root: str, raw_table: str = RAW_TABLE, rejects_table: str = REJECTS_TABLE
 ) -> Callable[[DataFrame, int], None]:
-    """The per-batch sink: parse a batch of tagged lines into records and rejects.
+    """The per-batch sink: parse a batch of uploaded lines into records and rejects.
 
     Each batch replaces its own ``batch-<id>`` folders, so running a batch
     again (after a crash between the write and the checkpoint commit) lands
-    nothing twice.
+    nothing twice. Lines without a header so far wait under ``waiting``,
+    unless they are bad or empty whatever the header is.
     """
-    records_root = f"{output_root.rstrip('/')}/records"
-    rejects_root = f"{output_root.rstrip('/')}/rejects"
+    root = output_root.rstrip("/")
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(batch).persist()
+        headers = carry_headers(batch, batch_id, f"{root}/headers")
+        tagged = tag_lines_with_header(batch, batch_id, headers, f"{root}/waiting")
+        classified = classify_lines(tagged).persist()
+        waits = F.col("reason").eqNullSafe(NO_HEADER)
         try:
-            landed_rows(classified).write.mode("overwrite").parquet(
-                f"{records_root}/batch-{batch_id}"
-            )
-            rejected_rows(classified).write.mode("overwrite").parquet(
-                f"{rejects_root}/batch-{batch_id}"
-            )
+            for name, rows in (
+                ("records", landed_rows(classified)),
+                ("rejects", rejected_rows(classified.where(~waits))),
+                ("waiting", classified.where(waits).select(*_LINE_COLUMNS)),
+            ):
+                rows.write.mode("overwrite").parquet(f"{root}/{name}/batch-{batch_id}")
         finally:
             classified.unpersist()
         batch.sparkSession.catalog.refreshTable(raw_table)
@@ -150,8 +138,10 @@ def start_upload_stream(
 
     The tables are pointed at ``<output_root>/records`` and
     ``<output_root>/rejects``; each micro-batch adds a ``batch-<id>`` folder
-    under both. By default the stream processes what is available and stops;
-    ``processing_time`` keeps it running with that trigger interval.
+    under both, and under ``headers`` and ``waiting`` for the batches after it.
+    A checkpoint belongs to its ``output_root``. By default the stream processes
+    what is available and stops; ``processing_time`` keeps it running with that
+    trigger interval.
     """
     ensure_layers(spark, RAW_LAYER)
     ensure_table(spark, raw_table, LANDED_UPLOAD_SCHEMA)
@@ -159,8 +149,7 @@ def start_upload_stream(
     point_table_at(spark, raw_table, f"{output_root.rstrip('/')}/records")
     point_table_at(spark, rejects_table, f"{output_root.rstrip('/')}/rejects")
     writer = (
-        tag_lines_with_header(lines)
-        .writeStream.outputMode("append")
+        lines.writeStream.outputMode("append")
         .foreachBatch(sink or land_batch_sink(output_root, raw_table, rejects_table))
         .option("checkpointLocation", checkpoint_location)
     )
