@@ -16,13 +16,14 @@ from waybill.llm.perplexity import classify_quality
 from waybill.llm.pieces import decode_ids, encode_texts
 from waybill.llm.queries import piece_model_path
 from waybill.llm.repeated_lines import delete_repeated_lines
-from waybill.llm.tables import passing_others, settle
+from waybill.llm.tables import in_small_batches, passing_others, settle
 
 
 #: The columns of a document; any others only pass through the stages.
 DOCUMENT = ("doc_id", "text", "lang", "source", "n_chars")
 
 
+@in_small_batches
 def keep_well_written(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model of trusted texts does not reject.
 
@@ -53,6 +54,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return left(docs).select(*docs.columns)
 
 
+@in_small_batches
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest doc_id.
 
@@ -85,6 +87,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return ordered(docs).select(*docs.columns)
 
 
+@in_small_batches
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text again.
 
@@ -94,9 +97,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     encoded = encode_texts(docs.select("doc_id", "lang", "source", "text", F.md5("text").alias("digest")), model)
     # One after the other, so that each core needs only one Python worker, not two side by side.
     decoded = decode_ids(settle(encoded), model)
-    return decoded.select(
-        "doc_id", "lang", "source", "token_ids", F.md5("decoded").eqNullSafe(F.col("digest")).alias("exact")
-    )
+    exact = F.md5("decoded").eqNullSafe(F.col("digest")).alias("exact")
+    return settle(decoded.select("doc_id", "lang", "source", "token_ids", exact))
 
 
 STAGES = [

@@ -57,3 +57,28 @@ def passing_others(*used: str) -> Callable:
         return run
 
     return wrap
+
+
+#: Rows that go to a Python worker at once while a stage runs. Spark's default of 10,000 texts takes tens of
+#: megabytes, several times over, in the executor and in each worker.
+BATCH_ROWS = 1000
+
+
+def in_small_batches(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make Spark hand at most BATCH_ROWS rows at once to Python workers while ``stage(spark, ...)`` runs.
+
+    It holds for what the stage computes before it returns. A smaller setting of the session stays.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+    @functools.wraps(stage)
+    def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        before = spark.conf.get(key)
+        if not 0 < int(before) <= BATCH_ROWS:
+            spark.conf.set(key, str(BATCH_ROWS))
+        try:
+            return stage(spark, *args, **kwargs)
+        finally:
+            spark.conf.set(key, before)
+
+    return run
